@@ -1,10 +1,11 @@
 """Entry points: one function per query, each taking (spark, raw_dir) and returning a DataFrame.
 
-`raw_dir` holds the raw tables as `<name>.parquet`. The model tables are
-derived lazily from the raw files in the same plan, so a job can be run
-directly against a new delivery; a production deployment runs
-`initial_load` once and points the report functions of `hearthgrid.plans`
-at the stored tables instead (see `report_refresh`).
+`raw_dir` holds the raw tables as `<name>.parquet`. The first job that
+needs the model of a raw delivery runs the batch load (`initial_load`) into
+a table store under the session's shared checkpoint folder; every later
+job reads the stored tables, so a delivery is validated once however many
+reports run over it. The functions of `hearthgrid.plans` take DataFrames
+and also work on the lazy model of `hearthgrid.plans.load.load_from_dir`.
 
 Parametrised reports take their usual defaults here: the busiest
 manufacturer, state or postal code of the data, the search text 'pro',
@@ -37,16 +38,35 @@ RADIUS_ALL = 25
 RADIUS_AREAS = 10
 
 
-def _model(spark: SparkSession, raw_dir: str) -> ld.Load:
-    return ld.load_from_dir(spark, raw_dir)
-
-
 def store_root(spark: SparkSession, raw_dir: str) -> str:
-    """Table store of a raw folder's load, under the session's shared checkpoint folder."""
-    digest = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Table store of one raw delivery, under the session's shared checkpoint folder.
+
+    The folder name is a digest of the raw folder and of the files its five
+    bulk tables consist of, so a new or changed delivery gets its own load.
+    """
+    files = sorted(f for name in raw_src.BULK_TABLES
+                   for f in raw_src.read_table(spark, raw_dir, name).inputFiles())
+    digest = hashlib.sha1("\n".join([raw_dir.rstrip("/"), *files]).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/hearthgrid/load-{digest}"
 
 
+_LOADED: dict[tuple[str, str], ld.Load] = {}
+
+
+def _model(spark: SparkSession, raw_dir: str) -> ld.Load:
+    """The loaded model of a raw folder: written once by `initial_load`, then read from the store.
+
+    A completed load never changes, so its tables are remembered per
+    application and store folder.
+    """
+    root = store_root(spark, raw_dir)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _LOADED:
+        ld.initial_load(spark, raw_dir, root)
+        _LOADED[key] = ld.stored_load(spark, root)
+    return _LOADED[key]
+
+
 # ---------------------------------------------------------------- load
 
 def load_postal_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -383,3 +403,16 @@ def apply_removals(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = _model(spark, raw_dir).tables
     forms = raw_src.read_table(spark, raw_dir, "removal_forms")
     return intake.removed_items(forms, t["appliance"], t["power_generation"])
+
+
+# ---------------------------------------------------------------- refresh
+
+def report_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load once into the shared store (skipped when loaded), then write every menu report as a table."""
+    import uuid
+
+    from hearthgrid.plans import refresh
+
+    root = store_root(spark, raw_dir)
+    ld.initial_load(spark, raw_dir, root)
+    return refresh.report_refresh(spark, ld.stored_model(spark, root), f"{root}/reports-{uuid.uuid4().hex[:12]}")

@@ -39,7 +39,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
+        diff = nxt.withColumn("_n", F.lit(True)).join(e.withColumn("_o", F.lit(True)), ["u", "v"], "full_outer")
+        same = diff.where(F.col("_n").isNull() | F.col("_o").isNull()).isEmpty()
         e = nxt
         if same:
             break

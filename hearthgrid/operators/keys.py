@@ -16,13 +16,27 @@ def resolve_keys(df: DataFrame, keys: list[str], columns: list[str]) -> DataFram
     they move.
     """
     row = F.struct(*[F.col(c) for c in columns])
-    g = (df.where(_all_not_null(keys))
+    g = (spread(df.where(_all_not_null(keys)))
          .groupBy(*keys)
          .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi")))
     return g.select(*keys, (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflict"),
                     *[F.col("_lo")[c].alias(c) for c in columns])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's parallelism when the input has fewer partitions.
+
+    A raw file stored as one large row group is read by a single task; the
+    map side of the key aggregation is the expensive part, so it is worth
+    one cheap shuffle to run it in parallel. Inputs that already have enough
+    partitions (any large data set) are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _all_not_null(keys: list[str]) -> Column:
     cond = F.lit(True)
     for k in keys:

@@ -68,20 +68,25 @@ def _quarantine(keyed_raw: DataFrame, raw_cols: list[str], keys: list[str], reje
 
 # ---------------------------------------------------------------- postal codes
 
-def load_postal_codes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Postal table (postal_code, city, state, latitude, longitude) and its quarantine rows.
+POSTAL_RAW = ["Zip", "City", "State", "Latitude", "Longitude"]
+
+
+def _postal_mapped(raw: DataFrame) -> DataFrame:
+    return raw.select(*POSTAL_RAW,
+                      norm_postal(F.col("Zip")).alias("postal_code"),
+                      F.regexp_replace("City", "'", '"').alias("n_city"),
+                      F.col("State").alias("n_state"),
+                      F.col("Latitude").alias("n_latitude"),
+                      F.col("Longitude").alias("n_longitude"))
+
+
+def resolve_postal_codes(raw: DataFrame) -> DataFrame:
+    """One row per normalised postal code with its mapped columns and a reject `reason` (null: loads).
 
     postal_code is Zip trimmed of white space and of leading zeros, so '00501',
     '501' and ' 00501' name one code; every ' in City becomes ".
     """
-    cols = ["Zip", "City", "State", "Latitude", "Longitude"]
-    mapped = raw.select(*cols,
-                        norm_postal(F.col("Zip")).alias("postal_code"),
-                        F.regexp_replace("City", "'", '"').alias("n_city"),
-                        F.col("State").alias("n_state"),
-                        F.col("Latitude").alias("n_latitude"),
-                        F.col("Longitude").alias("n_longitude"))
-    r = resolve_keys(mapped, ["postal_code"], ["n_city", "n_state", "n_latitude", "n_longitude"])
+    r = resolve_keys(_postal_mapped(raw), ["postal_code"], ["n_city", "n_state", "n_latitude", "n_longitude"])
     reason = first_failure([
         (~F.col("conflict"), "key conflict: postal code with different rows"),
         (F.col("postal_code").rlike(r"^[0-9]{1,5}$"), "postal code is not 1 to 5 digits"),
@@ -90,13 +95,25 @@ def load_postal_codes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.length("n_city") <= 50, "city longer than 50 characters"),
         (F.length("n_state") <= 50, "state longer than 50 characters"),
     ])
-    r = r.withColumn("reason", reason)
-    postal = r.where(F.col("reason").isNull()).select(
+    return r.withColumn("reason", reason)
+
+
+def postal_from(resolved: DataFrame) -> DataFrame:
+    """Postal table (postal_code, city, state, latitude, longitude) of resolved postal codes."""
+    return resolved.where(F.col("reason").isNull()).select(
         "postal_code", F.col("n_city").alias("city"), F.col("n_state").alias("state"),
         F.col("n_latitude").alias("latitude"), F.col("n_longitude").alias("longitude"))
-    quarantine = _quarantine(mapped, cols, ["postal_code"], r.where(F.col("reason").isNotNull()),
-                             "postal_codes")
-    return postal, quarantine
+
+
+def postal_quarantine(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+    return _quarantine(_postal_mapped(raw), POSTAL_RAW, ["postal_code"], resolved.where(F.col("reason").isNotNull()),
+                       "postal_codes")
+
+
+def load_postal_codes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postal table and its quarantine rows."""
+    r = resolve_postal_codes(raw)
+    return postal_from(r), postal_quarantine(raw, r)
 
 
 # ---------------------------------------------------------------- manufacturers
@@ -109,14 +126,12 @@ def load_manufacturers(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- households
 
-def load_households(raw: DataFrame, postal: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validated households with their raw utility list, and quarantine rows.
+HOUSEHOLD_RAW = ["email", "postal_code", "household_type", "square_footage", "heating", "cooling", "utilities"]
 
-    Returns (staged, quarantine); the households table is `staged` without
-    the `utilities` column.
-    """
-    cols = ["email", "postal_code", "household_type", "square_footage", "heating", "cooling", "utilities"]
-    mapped = raw.select(*cols, norm_postal(F.col("postal_code")).alias("postal_norm"))
+
+def resolve_households(raw: DataFrame, postal: DataFrame) -> DataFrame:
+    """One row per email with its normalised columns and a reject `reason` (null: loads)."""
+    mapped = raw.select(*HOUSEHOLD_RAW, norm_postal(F.col("postal_code")).alias("postal_norm"))
     r = resolve_keys(mapped, ["email"],
                      ["postal_norm", "household_type", "square_footage", "heating", "cooling", "utilities"])
     known = postal.select(F.col("postal_code").alias("postal_norm"), F.lit(True).alias("_known_postal"))
@@ -128,12 +143,28 @@ def load_households(raw: DataFrame, postal: DataFrame) -> tuple[DataFrame, DataF
         (F.col("household_type").isin(*D.HOUSEHOLD_TYPES), "unknown household type"),
         (F.col("square_footage").isNotNull(), "missing square footage"),
     ])
-    r = r.withColumn("reason", reason)
-    staged = r.where(F.col("reason").isNull()).select(
+    return r.withColumn("reason", reason)
+
+
+def households_staged(resolved: DataFrame) -> DataFrame:
+    """Loaded households with their raw utility list (the households table plus `utilities`)."""
+    return resolved.where(F.col("reason").isNull()).select(
         "email", F.col("postal_norm").alias("postal_code"), "household_type", "square_footage",
         "heating", "cooling", "utilities")
-    quarantine = _quarantine(mapped, cols, ["email"], r.where(F.col("reason").isNotNull()), "household_records")
-    return staged, quarantine
+
+
+def households_quarantine(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+    return _quarantine(raw, HOUSEHOLD_RAW, ["email"], resolved.where(F.col("reason").isNotNull()),
+                       "household_records")
+
+
+def load_households(raw: DataFrame, postal: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated households with their raw utility list, and quarantine rows.
+
+    The households table is the first result without the `utilities` column.
+    """
+    r = resolve_households(raw, postal)
+    return households_staged(r), households_quarantine(raw, r)
 
 
 HOUSEHOLD_COLUMNS = ["email", "postal_code", "household_type", "square_footage", "heating", "cooling"]
@@ -160,18 +191,22 @@ APPLIANCE_RAW = ["household_email", "appliance_number", "manufacturer_name", "mo
                  "rpm", "air_handler_types", "eer", "seer", "hspf", "energy_source", "tank_size", "temperature"]
 
 
-def load_appliances(raw: DataFrame, households: DataFrame, manufacturer: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validated wide appliance rows (supertype columns, roles and subtype fields) and quarantine rows."""
-    keys = ["household_email", "appliance_number"]
+APPLIANCE_KEY = ["household_email", "appliance_number"]
+
+
+def resolve_appliances(raw: DataFrame, households: DataFrame, manufacturer: DataFrame) -> DataFrame:
+    """One row per (email, number) with its raw columns, role flags and a reject `reason` (null: loads)."""
+    keys = APPLIANCE_KEY
     r = resolve_keys(raw, keys, [c for c in APPLIANCE_RAW if c not in keys])
     owners = households.select(F.col("email").alias("household_email"), F.lit(True).alias("_owner"))
     makers = manufacturer.select(F.col("manufacturer").alias("manufacturer_name"), F.lit(True).alias("_maker"))
     r = r.join(owners, "household_email", "left").join(makers, "manufacturer_name", "left")
-    roles = split_list(F.col("air_handler_types"))
-    is_ac = F.coalesce(F.array_contains(roles, "air_conditioner"), F.lit(False))
-    is_heater = F.coalesce(F.array_contains(roles, "heater"), F.lit(False))
-    is_hp = F.coalesce(F.array_contains(roles, "heatpump"), F.lit(False))
-    r = r.withColumns({"is_air_conditioner": is_ac, "is_heater": is_heater, "is_heat_pump": is_hp})
+    roles = F.col("_roles")
+    r = (r.withColumn("_roles", split_list(F.col("air_handler_types")))
+         .withColumns({"is_air_conditioner": F.coalesce(F.array_contains(roles, "air_conditioner"), F.lit(False)),
+                       "is_heater": F.coalesce(F.array_contains(roles, "heater"), F.lit(False)),
+                       "is_heat_pump": F.coalesce(F.array_contains(roles, "heatpump"), F.lit(False))})
+         .drop("_roles"))
     air = F.col("appliance_type") == "air_handler"
     water = F.col("appliance_type") == "water_heater"
     reason = first_failure([
@@ -190,16 +225,29 @@ def load_appliances(raw: DataFrame, households: DataFrame, manufacturer: DataFra
         (~water | F.col("tank_size").isNotNull(), "water heater without tank size"),
         (~water | F.col("energy_source").isin(*D.WATER_HEATER_SOURCES), "water heater with unknown energy source"),
     ])
-    r = r.withColumn("reason", reason)
-    staged = r.where(F.col("reason").isNull()).select(
+    return r.withColumn("reason", reason).drop("_owner", "_maker", "conflict")
+
+
+def appliances_staged(resolved: DataFrame) -> DataFrame:
+    """Loaded appliances as wide rows: supertype columns, role flags and subtype fields."""
+    return resolved.where(F.col("reason").isNull()).select(
         F.col("household_email").alias("email"), "appliance_number",
         F.col("model").alias("model_name"), F.col("manufacturer_name").alias("manufacturer"),
         F.col("btu").alias("btu_rating"),
         D.recode(F.col("appliance_type"), D.RAW_APPLIANCE_TYPES).alias("appliance_type"),
         "rpm", "is_air_conditioner", "is_heater", "is_heat_pump", "eer", "seer", "hspf",
         "energy_source", "tank_size", "temperature")
-    quarantine = _quarantine(raw, APPLIANCE_RAW, keys, r.where(F.col("reason").isNotNull()), "appliance_records")
-    return staged, quarantine
+
+
+def appliances_quarantine(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+    return _quarantine(raw, APPLIANCE_RAW, APPLIANCE_KEY, resolved.where(F.col("reason").isNotNull()),
+                       "appliance_records")
+
+
+def load_appliances(raw: DataFrame, households: DataFrame, manufacturer: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated wide appliance rows and quarantine rows."""
+    r = resolve_appliances(raw, households, manufacturer)
+    return appliances_staged(r), appliances_quarantine(raw, r)
 
 
 APPLIANCE_COLUMNS = ["email", "appliance_number", "model_name", "manufacturer", "btu_rating", "appliance_type"]
@@ -242,9 +290,12 @@ def water_heater_table(staged: DataFrame) -> DataFrame:
 GENERATOR_RAW = ["household_email", "power_number", "energy_source", "kilowatt_hours", "battery"]
 
 
-def load_power_generation(raw: DataFrame, households: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Power-generation table (wind-turbine recoded to wind turbine) and quarantine rows."""
-    keys = ["household_email", "power_number"]
+GENERATOR_KEY = ["household_email", "power_number"]
+
+
+def resolve_power_generation(raw: DataFrame, households: DataFrame) -> DataFrame:
+    """One row per (email, power number) with its raw columns and a reject `reason` (null: loads)."""
+    keys = GENERATOR_KEY
     r = resolve_keys(raw, keys, ["energy_source", "kilowatt_hours", "battery"])
     owners = households.select(F.col("email").alias("household_email"), F.lit(True).alias("_owner"))
     r = r.join(owners, "household_email", "left")
@@ -254,13 +305,26 @@ def load_power_generation(raw: DataFrame, households: DataFrame) -> tuple[DataFr
         (F.col("kilowatt_hours").isNotNull(), "missing kilowatt hours"),
         (F.col("energy_source").isin(*D.RAW_GENERATION_TYPES), "unknown energy source"),
     ])
-    r = r.withColumn("reason", reason)
-    generation = r.where(F.col("reason").isNull()).select(
+    return r.withColumn("reason", reason).drop("_owner", "conflict")
+
+
+def power_generation_from(resolved: DataFrame) -> DataFrame:
+    """Power-generation table (wind-turbine recoded to wind turbine) of resolved generators."""
+    return resolved.where(F.col("reason").isNull()).select(
         F.col("household_email").alias("email"), F.col("power_number").alias("power_generator_number"),
         D.recode(F.col("energy_source"), D.RAW_GENERATION_TYPES).alias("type"),
         F.col("kilowatt_hours").alias("monthly_kwh"), F.col("battery").alias("storage_kwh"))
-    quarantine = _quarantine(raw, GENERATOR_RAW, keys, r.where(F.col("reason").isNotNull()), "generator_records")
-    return generation, quarantine
+
+
+def power_generation_quarantine(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+    return _quarantine(raw, GENERATOR_RAW, GENERATOR_KEY, resolved.where(F.col("reason").isNotNull()),
+                       "generator_records")
+
+
+def load_power_generation(raw: DataFrame, households: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Power-generation table and quarantine rows."""
+    r = resolve_power_generation(raw, households)
+    return power_generation_from(r), power_generation_quarantine(raw, r)
 
 
 # ---------------------------------------------------------------- whole model
@@ -306,12 +370,13 @@ def load_from_dir(spark: SparkSession, raw_dir: str) -> Load:
 def initial_load(spark: SparkSession, raw_dir: str, store_root: str) -> DataFrame:
     """Run the whole batch load once into a table store; returns (table_name, rows) per model table.
 
-    Tables are written parents first, each all-or-nothing. When every table
-    is already committed nothing is written and the existing counts are
-    returned; after a stop midway, a new run writes only the tables without
-    a commit record, so no row is ever duplicated. The validated household
-    and appliance rows are written once as staging tables, and the child
-    tables are derived from those instead of recomputing the validation.
+    Each raw table is resolved once into a staging table that keeps every
+    key with its reject reason; the model tables and the quarantine are
+    derived from those, so no validation runs twice. Tables are written
+    parents first, each all-or-nothing. When every table is already
+    committed nothing is written and the existing counts are returned;
+    after a stop midway, a new run writes only the tables without a commit
+    record, so no row is ever duplicated.
     """
     store = TableStore(spark, store_root)
     done = store.commits()
@@ -322,22 +387,32 @@ def initial_load(spark: SparkSession, raw_dir: str, store_root: str) -> DataFram
             if name not in done:
                 store.write(name, build())
                 done.update(store.commits())
-            return store.read(name)
+            return spark.read.parquet(done[name][0])
+
 
-        postal = ensure("postal", lambda: load_postal_codes(raw["postal_codes"])[0])
+        r_postal = ensure("staging_postal", lambda: resolve_postal_codes(raw["postal_codes"]))
+        postal = ensure("postal", lambda: postal_from(r_postal))
         manufacturer = ensure("manufacturer", lambda: load_manufacturers(raw["manufacturers"]))
-        staged_h = ensure("staging_households", lambda: load_households(raw["household_records"], postal)[0])
+        r_house = ensure("staging_households", lambda: resolve_households(raw["household_records"], postal))
+        staged_h = households_staged(r_house)
         households = ensure("households", lambda: staged_h.select(*HOUSEHOLD_COLUMNS))
         ensure("public_utilities", lambda: load_public_utilities(staged_h)[0])
-        staged_a = ensure("staging_appliances",
-                          lambda: load_appliances(raw["appliance_records"], households, manufacturer)[0])
+        r_app = ensure("staging_appliances",
+                       lambda: resolve_appliances(raw["appliance_records"], households, manufacturer))
+        staged_a = appliances_staged(r_app)
         for name, build in (("appliance", appliance_table), ("air_handler", air_handler_table),
                             ("air_conditioner", air_conditioner_table), ("heater", heater_table),
                             ("heat_pump", heat_pump_table), ("water_heater", water_heater_table)):
             ensure(name, lambda b=build: b(staged_a))
-        ensure("power_generation", lambda: load_power_generation(raw["generator_records"], households)[0])
-        ensure("quarantine", lambda: load_model(raw).quarantine)
-        done = store.commits()
+        r_gen = ensure("staging_power_generation",
+                       lambda: resolve_power_generation(raw["generator_records"], households))
+        ensure("power_generation", lambda: power_generation_from(r_gen))
+        ensure("quarantine", lambda: (
+            postal_quarantine(raw["postal_codes"], r_postal)
+            .unionByName(households_quarantine(raw["household_records"], r_house))
+            .unionByName(load_public_utilities(staged_h)[1])
+            .unionByName(appliances_quarantine(raw["appliance_records"], r_app))
+            .unionByName(power_generation_quarantine(raw["generator_records"], r_gen))))
     rows = [(t, done[t][1]) for t in MODEL_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows long")
 
@@ -345,3 +420,12 @@ def initial_load(spark: SparkSession, raw_dir: str, store_root: str) -> DataFram
 def stored_model(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
     """The eleven model tables of a completed initial load."""
     return TableStore(spark, store_root).read_all(MODEL_TABLES)
+
+
+def stored_load(spark: SparkSession, store_root: str) -> Load:
+    """Model tables and quarantine of a completed initial load."""
+    store = TableStore(spark, store_root)
+    t = store.read_all((*MODEL_TABLES, "quarantine", "staging_households", "staging_appliances"))
+    tables = {n: t[n] for n in MODEL_TABLES}
+    return Load(tables, t["quarantine"], households_staged(t["staging_households"]),
+                appliances_staged(t["staging_appliances"]))

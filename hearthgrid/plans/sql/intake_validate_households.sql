@@ -3,7 +3,7 @@
 c AS (
   SELECT f.*, ltrim(regexp_replace(postal, '^\s+|\s+$', '', 'g'), '0') AS pc,
     email IN (SELECT email FROM households) AS registered,
-    ltrim(regexp_replace(postal, '^\s+|\s+$', '', 'g'), '0') IN (SELECT postal_code FROM postal) AS postal_ok,
+    coalesce(ltrim(regexp_replace(postal, '^\s+|\s+$', '', 'g'), '0') IN (SELECT postal_code FROM postal), false) AS postal_ok,
     coalesce(regexp_full_match(trim(square_footage), '[+-]?[0-9]+')
              AND TRY_CAST(trim(square_footage) AS INTEGER) IS NOT NULL, false) AS size_ok,
     (no_heat OR coalesce(regexp_full_match(trim(thermostat_heating), '[+-]?[0-9]+')

@@ -40,9 +40,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, tuple[str, int]] | None = None
 
     def commits(self) -> dict[str, tuple[str, int]]:
         """Committed tables: name -> (path, rows). The latest record of a name wins."""
+        if self._known is None:
+            self._known = self._read_commits()
+        return dict(self._known)
+
+    def _read_commits(self) -> dict[str, tuple[str, int]]:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
         except AnalysisException:
@@ -63,6 +69,8 @@ class TableStore:
         record = self.spark.createDataFrame([(name, path, rows)], "table_name string, path string, rows long")
         (record.withColumn("committed_at", F.current_timestamp()).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
+        if self._known is not None:
+            self._known[name] = (path, rows)
         return rows
 
     def read(self, name: str) -> DataFrame:

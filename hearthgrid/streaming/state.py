@@ -1,0 +1,57 @@
+"""Exactly-once outputs of foreachBatch micro-batches, without deleting anything.
+
+A micro-batch writes each output to `<root>/<output>/batch_id=<id>/attempt=<uuid>`
+and then appends one commit record (batch_id, attempt) to
+`<root>/_commits/<stream>`. Readers keep only committed attempts. When Spark
+re-runs a batch after a failure, a batch that already has a commit record
+is skipped, and an attempt that died before its commit record is never
+read; its files stay for inspection.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+class BatchOutputs:
+    """Committed outputs of one stream under a shared root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, stream: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.stream = stream
+
+    def _commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits/{self.stream}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], _COMMIT)
+
+    def is_committed(self, batch_id: int) -> bool:
+        return not self._commits().where(F.col("batch_id") == batch_id).isEmpty()
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def write(self, output: str, df: DataFrame, batch_id: int, attempt: str) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.root}/{output}/batch_id={batch_id}/attempt={attempt}")
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        (self.spark.createDataFrame([(batch_id, attempt)], _COMMIT).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_commits/{self.stream}"))
+
+    def read(self, output: str, schema: T.StructType) -> DataFrame:
+        """Rows of committed attempts of an output (empty when nothing is committed yet)."""
+        full = T.StructType([*schema.fields, *_COMMIT.fields])
+        try:
+            rows = self.spark.read.schema(full).parquet(f"{self.root}/{output}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return rows.join(self._commits(), ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
