@@ -416,3 +416,21 @@ def report_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = store_root(spark, raw_dir)
     ld.initial_load(spark, raw_dir, root)
     return refresh.report_refresh(spark, ld.stored_model(spark, root), f"{root}/reports-{uuid.uuid4().hex[:12]}")
+
+
+# ---------------------------------------------------------------- listings
+
+def list_appliances(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return hh.list_appliances(_model(spark, raw_dir).tables)
+
+
+def list_power_generation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return hh.list_power_generation(_model(spark, raw_dir).tables)
+
+
+def list_manufacturers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _model(spark, raw_dir)["manufacturer"]
+
+
+def distinct_states(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return hh.distinct_states(_model(spark, raw_dir)["postal"])

@@ -95,3 +95,35 @@ def households_by_state_approx(household_records: DataFrame, postal: DataFrame,
     rows = household_records.select("email", norm_postal(F.col("postal_code")).alias("postal_code"))
     return (rows.join(postal.select("postal_code", "state"), "postal_code")
             .groupBy("state").agg(F.approx_count_distinct("email", relative_error).alias("approx_households")))
+
+
+def list_appliances(tables: dict[str, DataFrame], emails: DataFrame | None = None) -> DataFrame:
+    """Appliances of the given households (all when `emails` is None), with their kind and roles.
+
+    The listing behind a household's registration page: one row per
+    appliance with its supertype columns and whether it is an air
+    conditioner, heater or heat pump.
+    """
+    key = ["email", "appliance_number"]
+    a = tables["appliance"]
+    if emails is not None:
+        a = a.join(emails.select("email").distinct(), "email", "left_semi")
+    for name, table in (("is_air_conditioner", "air_conditioner"), ("is_heater", "heater"),
+                        ("is_heat_pump", "heat_pump")):
+        a = a.join(tables[table].select(*key, F.lit(True).alias(name)), key, "left")
+    return a.select("email", "appliance_number", "appliance_type", "manufacturer", "model_name", "btu_rating",
+                    *[F.coalesce(c, F.lit(False)).alias(c) for c in ("is_air_conditioner", "is_heater",
+                                                                    "is_heat_pump")])
+
+
+def list_power_generation(tables: dict[str, DataFrame], emails: DataFrame | None = None) -> DataFrame:
+    """Generators of the given households (all when `emails` is None)."""
+    g = tables["power_generation"]
+    if emails is not None:
+        g = g.join(emails.select("email").distinct(), "email", "left_semi")
+    return g.select("email", "power_generator_number", "type", "monthly_kwh", "storage_kwh")
+
+
+def distinct_states(postal: DataFrame) -> DataFrame:
+    """The states of the postal table, each once (the choices of the state drill-down)."""
+    return postal.select("state").distinct()

@@ -367,52 +367,79 @@ def load_from_dir(spark: SparkSession, raw_dir: str) -> Load:
     return load_model(raw_src.read_bulk(spark, raw_dir))
 
 
-def initial_load(spark: SparkSession, raw_dir: str, store_root: str) -> DataFrame:
+def _load_steps(raw: dict[str, DataFrame]) -> list[tuple[str, tuple[str, ...], object]]:
+    """(table, tables it needs, build from a getter of stored tables), parents before children."""
+    def hs(g):
+        return households_staged(g("staging_households"))
+
+    def aps(g):
+        return appliances_staged(g("staging_appliances"))
+
+    steps = [
+        ("staging_postal", (), lambda g: resolve_postal_codes(raw["postal_codes"])),
+        ("manufacturer", (), lambda g: load_manufacturers(raw["manufacturers"])),
+        ("postal", ("staging_postal",), lambda g: postal_from(g("staging_postal"))),
+        ("staging_households", ("postal",), lambda g: resolve_households(raw["household_records"], g("postal"))),
+        ("households", ("staging_households",), lambda g: hs(g).select(*HOUSEHOLD_COLUMNS)),
+        ("public_utilities", ("households",), lambda g: load_public_utilities(hs(g))[0]),
+        ("staging_appliances", ("households", "manufacturer"),
+         lambda g: resolve_appliances(raw["appliance_records"], g("households"), g("manufacturer"))),
+        ("staging_power_generation", ("households",),
+         lambda g: resolve_power_generation(raw["generator_records"], g("households"))),
+        ("appliance", ("staging_appliances",), lambda g: appliance_table(aps(g))),
+        ("power_generation", ("staging_power_generation",), lambda g: power_generation_from(g("staging_power_generation"))),
+    ]
+    for name, build in (("air_handler", air_handler_table), ("air_conditioner", air_conditioner_table),
+                        ("heater", heater_table), ("heat_pump", heat_pump_table),
+                        ("water_heater", water_heater_table)):
+        steps.append((name, ("appliance",), lambda g, b=build: b(aps(g))))
+    steps.append(("quarantine", ("staging_postal", "staging_households", "staging_appliances",
+                                 "staging_power_generation"), lambda g: (
+        postal_quarantine(raw["postal_codes"], g("staging_postal"))
+        .unionByName(households_quarantine(raw["household_records"], g("staging_households")))
+        .unionByName(load_public_utilities(hs(g))[1])
+        .unionByName(appliances_quarantine(raw["appliance_records"], g("staging_appliances")))
+        .unionByName(power_generation_quarantine(raw["generator_records"], g("staging_power_generation"))))))
+    return steps
+
+
+def initial_load(spark: SparkSession, raw_dir: str, store_root: str, parallel: int = 4) -> DataFrame:
     """Run the whole batch load once into a table store; returns (table_name, rows) per model table.
 
     Each raw table is resolved once into a staging table that keeps every
     key with its reject reason; the model tables and the quarantine are
-    derived from those, so no validation runs twice. Tables are written
-    parents first, each all-or-nothing. When every table is already
-    committed nothing is written and the existing counts are returned;
-    after a stop midway, a new run writes only the tables without a commit
-    record, so no row is ever duplicated.
+    derived from those, so no validation runs twice. A table is written only
+    after the tables it depends on are committed (parents before children,
+    the appliance table before its subtype tables); independent tables are
+    written concurrently. Each table is all-or-nothing. When every table is
+    already committed nothing is written and the existing counts are
+    returned; after a stop midway, a new run writes only the tables without
+    a commit record, so no row is ever duplicated.
     """
+    from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+
     store = TableStore(spark, store_root)
     done = store.commits()
-    if not all(t in done for t in (*MODEL_TABLES, "quarantine")):
-        raw = raw_src.read_bulk(spark, raw_dir)
-
-        def ensure(name: str, build) -> DataFrame:
-            if name not in done:
-                store.write(name, build())
-                done.update(store.commits())
-            return spark.read.parquet(done[name][0])
-
-
-        r_postal = ensure("staging_postal", lambda: resolve_postal_codes(raw["postal_codes"]))
-        postal = ensure("postal", lambda: postal_from(r_postal))
-        manufacturer = ensure("manufacturer", lambda: load_manufacturers(raw["manufacturers"]))
-        r_house = ensure("staging_households", lambda: resolve_households(raw["household_records"], postal))
-        staged_h = households_staged(r_house)
-        households = ensure("households", lambda: staged_h.select(*HOUSEHOLD_COLUMNS))
-        ensure("public_utilities", lambda: load_public_utilities(staged_h)[0])
-        r_app = ensure("staging_appliances",
-                       lambda: resolve_appliances(raw["appliance_records"], households, manufacturer))
-        staged_a = appliances_staged(r_app)
-        for name, build in (("appliance", appliance_table), ("air_handler", air_handler_table),
-                            ("air_conditioner", air_conditioner_table), ("heater", heater_table),
-                            ("heat_pump", heat_pump_table), ("water_heater", water_heater_table)):
-            ensure(name, lambda b=build: b(staged_a))
-        r_gen = ensure("staging_power_generation",
-                       lambda: resolve_power_generation(raw["generator_records"], households))
-        ensure("power_generation", lambda: power_generation_from(r_gen))
-        ensure("quarantine", lambda: (
-            postal_quarantine(raw["postal_codes"], r_postal)
-            .unionByName(households_quarantine(raw["household_records"], r_house))
-            .unionByName(load_public_utilities(staged_h)[1])
-            .unionByName(appliances_quarantine(raw["appliance_records"], r_app))
-            .unionByName(power_generation_quarantine(raw["generator_records"], r_gen))))
+    steps = _load_steps(raw_src.read_bulk(spark, raw_dir))
+    pending = {name: (deps, build) for name, deps, build in steps if name not in done}
+
+    def get(name: str) -> DataFrame:
+        return spark.read.parquet(store.commits()[name][0])
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        running = {}
+        while pending or running:
+            committed = store.commits()
+            for name in [n for n, (deps, _) in pending.items() if all(d in committed for d in deps)]:
+                build = pending.pop(name)[1]
+                running[pool.submit(lambda n=name, b=build: store.write(n, b(get)))] = name
+            if not running:
+                raise RuntimeError(f"load steps cannot start: {sorted(pending)}")
+            finished, _ = wait(running, return_when=FIRST_COMPLETED)
+            for future in finished:
+                running.pop(future)
+                future.result()
+    done = store.commits()
     rows = [(t, done[t][1]) for t in MODEL_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows long")
 

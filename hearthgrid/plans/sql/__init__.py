@@ -22,6 +22,4 @@ def statement(name: str) -> str:
     """The full statement of a query: the model expressions followed by the query's own text."""
     body = (_HERE / f"{name}.sql").read_text()
     model = (_HERE / "model.sql").read_text()
-    if body.lstrip().startswith(","):
-        return model.rstrip() + "\n" + body
     return model.rstrip() + "\n" + body

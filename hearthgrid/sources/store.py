@@ -1,8 +1,9 @@
 """A store of model tables in a shared folder, written all-or-nothing.
 
 Every write goes to a fresh folder `<root>/tables/<name>/<attempt>` and is
-recorded in the commit log `<root>/_commits` only after Spark has committed
-it, together with its row count. Readers see only recorded folders, so a
+recorded in the commit log `<root>/_commits/` (one small record folder per
+write, so concurrent writes never share an output folder) only after Spark
+has committed it, together with its row count. Readers see only recorded folders, so a
 table is either wholly there or absent; a job stopped midway and started
 again rewrites only the tables that have no record, and never duplicates
 rows. Folders of attempts that were never recorded are left in place for the
@@ -11,6 +12,7 @@ operator to inspect; nothing is deleted.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -41,16 +43,18 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: dict[str, tuple[str, int]] | None = None
+        self._lock = threading.Lock()
 
     def commits(self) -> dict[str, tuple[str, int]]:
         """Committed tables: name -> (path, rows). The latest record of a name wins."""
-        if self._known is None:
-            self._known = self._read_commits()
-        return dict(self._known)
+        with self._lock:
+            if self._known is None:
+                self._known = self._read_commits()
+            return dict(self._known)
 
     def _read_commits(self) -> dict[str, tuple[str, int]]:
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits/*")
         except AnalysisException:
             return {}
         rows = (log.groupBy("table_name")
@@ -63,14 +67,16 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame) -> int:
         """Write a table to a fresh folder, then record it; returns its row count."""
-        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        attempt = uuid.uuid4().hex
+        path = f"{self.root}/tables/{name}/{attempt}"
         df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
         record = self.spark.createDataFrame([(name, path, rows)], "table_name string, path string, rows long")
         (record.withColumn("committed_at", F.current_timestamp()).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_commits"))
-        if self._known is not None:
-            self._known[name] = (path, rows)
+         .write.mode("errorifexists").parquet(f"{self.root}/_commits/{name}-{attempt}"))
+        with self._lock:
+            if self._known is not None:
+                self._known[name] = (path, rows)
         return rows
 
     def read(self, name: str) -> DataFrame:

@@ -141,7 +141,7 @@ def test_quarantine_law_on_dirty_tables(spark, data_dir):
 def test_initial_load_runs_once_and_matches_the_lazy_model(spark, scratch, data_dir):
     raw_dir = str(data_dir / "sf0.001")
     first = {r["table_name"]: r["rows"] for r in ld.initial_load(spark, raw_dir, scratch).collect()}
-    log = f"{scratch}/_commits"
+    log = f"{scratch}/_commits/*"
     records = spark.read.parquet(log).count()
     second = {r["table_name"]: r["rows"] for r in ld.initial_load(spark, raw_dir, scratch).collect()}
     assert first == second and spark.read.parquet(log).count() == records
