@@ -67,6 +67,11 @@ def _model(spark: SparkSession, raw_dir: str) -> ld.Load:
     return _LOADED[key]
 
 
+def load_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The eleven stored model tables of a raw delivery (loaded first when needed)."""
+    return dict(_model(spark, raw_dir).tables)
+
+
 # ---------------------------------------------------------------- load
 
 def load_postal_codes(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ def read_bulk(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
 
 def read_delimited(spark: SparkSession, path: str, name: str, sep: str = "\t") -> DataFrame:
-    """A bulk table from delimited text with a header row (TSV by default, CSV with sep=',')."""
+    """A bulk table from delimited text with a header row (TSV by default, CSV with sep=',').
+
+    White space inside fields is kept: trailing spaces of postal codes and
+    e-mail addresses are part of the raw values the load must judge.
+    """
     return (spark.read.schema(SCHEMAS[name]).option("header", True).option("sep", sep)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE").csv(path))

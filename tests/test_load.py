@@ -165,3 +165,17 @@ def test_initial_load_resumes_after_a_stop_without_duplicates(spark, scratch, da
     for name in ld.MODEL_TABLES:
         assert counts[name] == lazy[name].count(), name
         assert same_rows(ld.stored_model(spark, scratch)[name], lazy[name]), name
+
+
+def test_delimited_files_read_like_the_parquet_tables(spark, scratch, data_dir):
+    raw_dir = str(data_dir / "sf0.001")
+    for name, sep in (("household_records", "\t"), ("postal_codes", ",")):
+        table = raw_src.read_table(spark, raw_dir, name)
+        folder = f"{scratch}/{name}"
+        (table.write.option("header", True).option("sep", sep).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(folder))
+        back = raw_src.read_delimited(spark, folder, name, sep)
+        # Text files cannot tell an empty string from a missing value; compare with empties as nulls.
+        blank = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                 for c, t in table.dtypes]
+        assert same_rows(back.select(*blank), table.select(*blank)), name
