@@ -278,9 +278,8 @@ def enum_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def households_by_state_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = raw_src.read_bulk(spark, raw_dir)
-    postal, _ = ld.load_postal_codes(raw["postal_codes"])
-    return hh.households_by_state_approx(raw["household_records"], postal)
+    households = raw_src.read_table(spark, raw_dir, "household_records")
+    return hh.households_by_state_approx(households, _model(spark, raw_dir)["postal"])
 
 
 # ---------------------------------------------------------------- radius
