@@ -57,9 +57,14 @@ def _model(spark: SparkSession, raw_dir: str) -> ld.Load:
     """The loaded model of a raw folder: written once by `initial_load`, then read from the store.
 
     A completed load never changes, so its tables are remembered per
-    application and store folder.
+    application and store folder. A session without a shared checkpoint
+    folder gets the lazy model instead, derived from the raw files inside
+    each query's own plan.
     """
-    root = store_root(spark, raw_dir)
+    try:
+        root = store_root(spark, raw_dir)
+    except ValueError:
+        return ld.load_from_dir(spark, raw_dir)
     key = (spark.sparkContext.applicationId, root)
     if key not in _LOADED:
         ld.initial_load(spark, raw_dir, root)

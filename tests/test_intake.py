@@ -131,3 +131,21 @@ def test_generators_and_removals(spark):
     assert after["power_generation"].count() == 0
     again = intake.removed_items(removals, after["appliance"], after["power_generation"])
     assert again.count() == 0
+
+
+def test_household_validation_with_a_hot_email(spark):
+    # Made-up submissions: a third of all forms come from one address, most of them invalid at first.
+    ts = datetime(2026, 1, 1)
+    forms = []
+    for seq in range(300):
+        email = "hot@x.test" if seq % 3 == 0 else f"u{seq % 40}@x.test"
+        size = "abc" if (seq < 150 and email == "hot@x.test") or seq % 7 == 0 else str(500 + seq)
+        postal = "9" if seq % 11 == 0 else "501"
+        forms.append((seq, ts, email, postal, "house", size, "70", False, "72", False, True, False, False, False))
+    df = raw_table(spark, "household_forms", forms + forms[:20])
+    households = spark.createDataFrame([("u1@x.test", "501")], "email string, postal_code string")
+    postal = spark.createDataFrame([("501",)], "postal_code string")
+    got = {r["seq"]: r["status"] for r in intake.validate_households(df, households, postal).collect()}
+    want = _replay_households([r.asDict() for r in df.collect()], {"u1@x.test"}, {"501"})
+    assert got == want
+    assert sum(1 for s in got.values() if s == "accepted") == len({f[2] for f in forms if got[f[0]] == "accepted"})
