@@ -228,3 +228,29 @@ def apply_removals(tables: dict[str, DataFrame], removed: DataFrame) -> dict[str
         out[name] = tables[name].join(apps, key, "left_anti")
     out["power_generation"] = tables["power_generation"].join(gens, ["email", "power_generator_number"], "left_anti")
     return out
+
+
+def commit_removals(spark, store_root: str, forms: DataFrame) -> DataFrame:
+    """Apply removal requests to the stored model tables; returns the removed items.
+
+    New versions of the tables are written to the store (the latest commit of
+    a table wins; nothing is deleted). Subtype tables are written before the
+    appliance table, so a run stopped midway still finds the requested
+    appliances on its next run and finishes the same removals; a complete
+    rerun removes nothing more.
+    """
+    from hearthgrid.plans.load import MODEL_TABLES
+    from hearthgrid.sources.store import TableStore
+
+    store = TableStore(spark, store_root)
+    tables = store.read_all(MODEL_TABLES)
+    removed = removed_items(forms, tables["appliance"], tables["power_generation"])
+    store.write("removed_items", removed)
+    removed = store.read("removed_items")
+    after = apply_removals(tables, removed)
+    if not removed.where(F.col("target") == "appliance").isEmpty():
+        for name in ("air_handler", "air_conditioner", "heater", "heat_pump", "water_heater", "appliance"):
+            store.write(name, after[name])
+    if not removed.where(F.col("target") == "generator").isEmpty():
+        store.write("power_generation", after["power_generation"])
+    return removed

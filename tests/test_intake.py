@@ -149,3 +149,23 @@ def test_household_validation_with_a_hot_email(spark):
     want = _replay_households([r.asDict() for r in df.collect()], {"u1@x.test"}, {"501"})
     assert got == want
     assert sum(1 for s in got.values() if s == "accepted") == len({f[2] for f in forms if got[f[0]] == "accepted"})
+
+
+def test_removals_committed_to_the_store_are_not_repeated(spark, scratch, data_dir):
+    from hearthgrid.plans import load as ld
+
+    raw_dir = str(data_dir / "sf0.001")
+    ld.initial_load(spark, raw_dir, scratch)
+    before = ld.stored_model(spark, scratch)
+    counts = {n: before[n].count() for n in ld.MODEL_TABLES}
+    forms = raw_src.read_table(spark, raw_dir, "removal_forms")
+    removed = intake.commit_removals(spark, scratch, forms)
+    apps = removed.where(F.col("target") == "appliance").count()
+    gens = removed.where(F.col("target") == "generator").count()
+    after = ld.stored_model(spark, scratch)
+    assert apps > 0 and after["appliance"].count() == counts["appliance"] - apps
+    assert after["power_generation"].count() == counts["power_generation"] - gens
+    gone = removed.where(F.col("target") == "appliance").select("email", F.col("number").alias("appliance_number"))
+    for name in ("air_handler", "air_conditioner", "heater", "heat_pump", "water_heater"):
+        assert after[name].join(gone, ["email", "appliance_number"], "left_semi").isEmpty(), name
+    assert intake.commit_removals(spark, scratch, forms).count() == 0
