@@ -20,17 +20,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearthgrid.functions import domains as D
 from hearthgrid.functions.text import norm_postal, split_list
 from hearthgrid.operators.keys import any_null, record_json, resolve_keys
 from hearthgrid.sources import raw as raw_src
+from hearthgrid.sources.literal import literal_rows
 from hearthgrid.sources.store import TableStore
 
 MODEL_TABLES = ("postal", "manufacturer", "households", "public_utilities", "appliance", "air_handler",
                 "air_conditioner", "heater", "heat_pump", "water_heater", "power_generation")
 
 QUARANTINE_SCHEMA = "source_table string, reason string, record string"
+LOAD_COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
 @dataclass
@@ -441,7 +444,7 @@ def initial_load(spark: SparkSession, raw_dir: str, store_root: str, parallel: i
                 future.result()
     done = store.commits()
     rows = [(t, done[t][1]) for t in MODEL_TABLES]
-    return spark.createDataFrame(rows, "table_name string, rows long")
+    return literal_rows(spark, LOAD_COUNTS_SCHEMA, rows)
 
 
 def stored_model(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:

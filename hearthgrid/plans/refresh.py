@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from hearthgrid.plans import heating_cooling as hc
 from hearthgrid.plans import manufacturers as mf
 from hearthgrid.plans import off_grid as og
 from hearthgrid.plans import radius as rd
 from hearthgrid.plans import water_heaters as wh
+from hearthgrid.sources.literal import literal_rows
 from hearthgrid.sources.store import TableStore
 
 
@@ -38,4 +40,5 @@ def report_refresh(spark: SparkSession, tables: dict[str, DataFrame], store_root
     """Write every menu report into a table store; returns (report_name, rows)."""
     store = TableStore(spark, store_root)
     rows = [(name, store.write(name, df)) for name, df in menu_reports(tables).items()]
-    return spark.createDataFrame(rows, "report_name string, rows long")
+    schema = T.StructType([T.StructField("report_name", T.StringType()), T.StructField("rows", T.LongType())])
+    return literal_rows(spark, schema, rows)

@@ -16,10 +16,12 @@ import threading
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearthgrid.sources.literal import literal_rows
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -66,12 +68,16 @@ class TableStore:
         return name in self.commits()
 
     def write(self, name: str, df: DataFrame) -> int:
-        """Write a table to a fresh folder, then record it; returns its row count."""
+        """Write a table to a fresh folder, then record it; returns its row count.
+
+        The count is observed while the table is written, so it costs no extra job.
+        """
         attempt = uuid.uuid4().hex
         path = f"{self.root}/tables/{name}/{attempt}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.schema(df.schema).parquet(path).count()
-        record = self.spark.createDataFrame([(name, path, rows)], "table_name string, path string, rows long")
+        seen = Observation(f"rows-{attempt}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        rows = int(seen.get["rows"])
+        record = literal_rows(self.spark, _COMMIT_SCHEMA, [(name, path, rows, None)])
         (record.withColumn("committed_at", F.current_timestamp()).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self.root}/_commits/{name}-{attempt}"))
         with self._lock:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearthgrid.sources.literal import literal_rows
+
 _COMMIT = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
@@ -32,7 +34,7 @@ class BatchOutputs:
         try:
             return self.spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits/{self.stream}")
         except AnalysisException:
-            return self.spark.createDataFrame([], _COMMIT)
+            return literal_rows(self.spark, _COMMIT, [])
 
     def is_committed(self, batch_id: int) -> bool:
         return not self._commits().where(F.col("batch_id") == batch_id).isEmpty()
@@ -44,7 +46,7 @@ class BatchOutputs:
         df.write.mode("errorifexists").parquet(f"{self.root}/{output}/batch_id={batch_id}/attempt={attempt}")
 
     def commit(self, batch_id: int, attempt: str) -> None:
-        (self.spark.createDataFrame([(batch_id, attempt)], _COMMIT).coalesce(1)
+        (literal_rows(self.spark, _COMMIT, [(batch_id, attempt)]).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits/{self.stream}"))
 
     def read(self, output: str, schema: T.StructType) -> DataFrame:
@@ -53,5 +55,5 @@ class BatchOutputs:
         try:
             rows = self.spark.read.schema(full).parquet(f"{self.root}/{output}")
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return literal_rows(self.spark, schema, [])
         return rows.join(self._commits(), ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
