@@ -179,3 +179,18 @@ def test_delimited_files_read_like_the_parquet_tables(spark, scratch, data_dir):
         blank = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
                  for c, t in table.dtypes]
         assert same_rows(back.select(*blank), table.select(*blank)), name
+
+
+def test_key_resolution_with_hot_keys(spark):
+    # Made-up rows: one address repeats a third of all rows exactly, another repeats two different rows.
+    hot = ("hot@example.test", "501", "house", 1200, 70, 72, "gas")
+    pair = [("two@example.test", "501", "house", 900, 70, 72, "gas"),
+            ("two@example.test", "501", "house", 901, 70, 72, "gas")]
+    rest = [(f"u{i}@example.test", "501", "apartment", 500 + i, None, None, None) for i in range(200)]
+    rows = [hot] * 150 + pair * 100 + rest
+    raw = {**_raw(spark), "household_records": raw_table(spark, "household_records", rows)}
+    model = ld.load_model(raw)
+    emails = {r["email"] for r in model["households"].collect()}
+    assert "hot@example.test" in emails and "two@example.test" not in emails and len(emails) == 201
+    q = model.quarantine.where(F.col("source_table") == "household_records")
+    assert q.count() == 2 and {r["reason"] for r in q.collect()} == {"key conflict: email with different rows"}
