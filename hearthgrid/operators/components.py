@@ -30,22 +30,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and two digests of them: equal for equal edge sets."""
+    h = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.bit_xor(F.xxhash64(h, "v"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `nodes` (column `node`); component = smallest node id in it.
 
     `edges` has long columns u, v (either direction; self loops ignored).
     """
     e = edges.select(F.col("u").cast("long"), F.col("v").cast("long")).where(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        diff = nxt.withColumn("_n", F.lit(True)).join(e.withColumn("_o", F.lit(True)), ["u", "v"], "full_outer")
-        same = diff.where(F.col("_n").isNull() | F.col("_o").isNull()).isEmpty()
-        e = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, state = None, _state(e)
+    while state[0] and state != before:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, state = state, _state(e)
     link = e.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("c"))
     link = link.groupBy("node").agg(F.min("c").alias("c"))
     return (nodes.select(F.col("node").cast("long")).join(link, "node", "left")
