@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import decontamination, lines, packing, records, simhash
+from hearthgrid.llm import decontamination, embeddings, licences, lines, packing, quality, records, simhash, toxicity
+from hearthgrid.llm.language import identify
+from hearthgrid.llm.text import held_out
 
-#: A file in the folder of public vocabularies that TOKENIZER_DIR names.
-TOKENIZER = "byte_bpe_50k.json"
+#: Files in the folder of public vocabularies that TOKENIZER_DIR names.
+TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _tokenizer() -> str:
@@ -53,3 +55,44 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence and a checksum of its ids."""
     pieces = packing.pack(_table(spark, folder, "documents").select("doc_id", "text"), _tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def language(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the predicted language, learned from the documents that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = identify(docs.select("doc_id", "text"), docs.where(~held_out()), os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    return found.select("row.doc_id", held_out("row.doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def _scored(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select("row.doc_id", held_out("row.doc_id").alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that its quality is good, and whether it reaches 0.3."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return _scored(quality.score(docs, _table(spark, folder, "labels")), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that it is toxic, and whether it reaches 0.5."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return _scored(toxicity.score(docs, _table(spark, folder, "labels")), 0.5)
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: places and labels of the phrases that mark a licence, all labels found, and the share of licence wording."""
+    found = licences.scan(_table(spark, folder, "documents").select("doc_id", "text"))
+    phrases = F.filter("places", lambda p: p["template"] < len(licences.PHRASES))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    starts = F.transform(phrases, lambda p: p["start"])
+    return found.select("row.doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels(F.col("places")).alias("labels"),
+                        licences.coverage().alias("score"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its links of high cosine similarity, the smallest id they reach, and whether the vector stays."""
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
