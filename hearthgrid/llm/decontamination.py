@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.text import broadcast_below, row_key, words
+from hearthgrid.llm.text import broadcast_below, computed_once, row_key, words
 
 WINDOW = 13
 #: Hashes of this many words take some 32 MB on each executor.
@@ -76,8 +76,8 @@ def contained_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     return (keyed.join(candidates, "key", "left")
             .select("row", words("text").alias("w"), "candidates")
             .select("row", F.size("w").cast("long").alias("n_words"), F.coalesce(found, F.array()).alias("found"))
-            .select("row", "n_words", F.coalesce(_covered(F.transform("found", place)), F.lit(0)).cast("long").alias("n_hit"),
-                    F.array_sort(F.array_distinct(F.transform("found", lambda c: c["item_id"].cast("string")))).alias("items")))
+            .transform(lambda df: computed_once(df, "row", n_words=F.col("n_words"), n_hit=F.coalesce(_covered(F.transform("found", place)), F.lit(0)).cast("long"),
+                                                items=F.array_sort(F.array_distinct(F.transform("found", lambda c: c["item_id"].cast("string")))))))
 
 
 def contaminated(n_words: str = "n_words", n_hit: str = "n_hit") -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.text import row_key
+from hearthgrid.llm.text import computed_once, row_key
 
 MIN_SITES = 5
 #: Shorter lines ("Thank you.") recur by chance and are left alone.
@@ -67,7 +67,7 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN
             .groupBy("key").agg(F.collect_set("place").alias("places")))
     keyed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
     text = F.col("row.text")
-    return (keyed.join(lost, "key", "left")
-            .select("row", F.when(F.col("places").isNull(), text).otherwise(_without(text, F.col("places"))).alias("text"),
-                    F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).cast("long").alias("n_lines"),
-                    F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("long").alias("n_removed")))
+    return computed_once(keyed.join(lost, "key", "left"), "row",
+                         text=F.when(F.col("places").isNull(), text).otherwise(_without(text, F.col("places"))),
+                         n_lines=F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).cast("long"),
+                         n_removed=F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("long"))

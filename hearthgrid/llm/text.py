@@ -30,6 +30,11 @@ def row_key(*columns: str) -> Column:
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
 
 
+def computed_once(df: DataFrame, keep: str, **columns: Column) -> DataFrame:
+    """The column `keep` and new ones, made in a step that Spark doesn't repeat for a later filter on them."""
+    return df.select(keep, F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def broadcast_below(df: DataFrame, rows: int) -> DataFrame:
     """Marks a stored table for broadcast if it has at most `rows` rows; else Spark joins it by shuffling."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
