@@ -33,8 +33,9 @@ _LONGEST_WORD, _LONGEST_PIECE = 24, 8
 _SLOTS = 22
 _UNSEEN = 1e-9
 _PRIOR_COUNT = 100.0
-_BATCH = 1 << 13
-MAX_KEPT_WORDS = 1_000_000
+_BATCH = 1 << 11
+#: Words whose scores a task keeps, and words that it counts before it adds up their pieces.
+MAX_KEPT_WORDS, MAX_COUNTED_WORDS = 150_000, 50_000
 
 
 class Pieces:
@@ -167,7 +168,7 @@ def learn(labelled: DataFrame, vocabulary: str) -> tuple[list[str], np.ndarray]:
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"], strict=True):
                 seen[number[lang]].update(_words(text))
-                if sum(map(len, seen.values())) > 200_000:
+                if sum(map(len, seen.values())) > MAX_COUNTED_WORDS:
                     flush()
         flush()
         return table.ravel()

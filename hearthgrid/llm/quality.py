@@ -26,7 +26,7 @@ BUCKETS, SIZE, ONES = 1 << 13, 64, 4
 MAX_LABELLED = 20_000
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _AT_ONCE = 1 << 18
-MAX_KEPT_WORDS = 1_000_000
+MAX_KEPT_WORDS = 150_000
 
 
 class _Buckets(dict):

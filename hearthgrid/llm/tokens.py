@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 ID_TYPE = np.dtype("<u4")
-MAX_KEPT_WORDS = 1_000_000
+MAX_KEPT_WORDS = 150_000
 _AT_ONCE = 2_000
 
 
