@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearthgrid.llm import graph
 from hearthgrid.llm.text import row_key
@@ -33,7 +34,7 @@ FIT_SAMPLE, AUDIT_SAMPLE = 20_000, 1_000
 MIN_RECALL = 0.99
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _units(vectors: pd.Series) -> pd.Series:
     """Vectors of length 1; null for those that have no direction."""
     out = []

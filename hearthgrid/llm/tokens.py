@@ -31,7 +31,7 @@ class Encoder:
         split = spec.get("pre_tokenizer") or {}
         self._by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
                          and not spec.get("normalizer") and spec["model"]["type"] == "BPE")
-        self._kept: dict[str, bytes] = {}
+        self._kept: dict[str, bytes | None] = {}
         self._newline = self._whole(["\n"])[0]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -39,11 +39,10 @@ class Encoder:
 
     def _keep(self, new: list[str]) -> None:
         """Keeps the ids of " " + word. Words with white space inside are encoded one by one, the others in one text of lines."""
-        if len(self._kept) + len(new) > MAX_KEPT_WORDS:
-            self._kept.clear()
         plain = [w for w in new if len(w.split()) == 1 and w.isprintable()]
         rest = list(set(new).difference(plain))
         self._kept.update(zip(rest, self._whole([" " + w for w in rest]), strict=True))
+        self._kept.update((w, None) for w in rest if not w or w[0].isspace())  # a blank before white space starts no word
         newline = int(np.frombuffer(self._newline, ID_TYPE)[0])
         for k in range(0, len(plain), _AT_ONCE):
             some = plain[k:k + _AT_ONCE]
@@ -58,18 +57,18 @@ class Encoder:
         if not self._by_word:
             return self._whole(texts)
         parts = [t.split(" ") for t in texts]
-        # A blank starts a word only if no other white space follows it.
-        whole = {i for i, p in enumerate(parts) if any(not w or w[0].isspace() for w in p[1:])}
-        fit = [p for i, p in enumerate(parts) if i not in whole]
-        words = set().union(*(p[1:] for p in fit))
-        new = list(words.difference(self._kept))
+        words = set().union(*(p[1:] for p in parts))
+        new = words.difference(self._kept)
         if len(self._kept) + len(new) > MAX_KEPT_WORDS:
-            new = list(words)
-        self._keep(new)
-        heads = iter(self._whole([p[0] for p in fit]))
-        odd = iter(self._whole([texts[i] for i in sorted(whole)]))
-        get = self._kept.__getitem__
-        return [next(odd) if i in whole else next(heads) + b"".join(map(get, p[1:])) for i, p in enumerate(parts)]
+            self._kept = {w: self._kept[w] for w in words.difference(new)}
+        self._keep(list(new))
+        get, out = self._kept.__getitem__, []
+        for text, part, head in zip(texts, parts, self._whole([p[0] for p in parts]), strict=True):
+            try:
+                out.append(head + b"".join(map(get, part[1:])))
+            except TypeError:
+                out.append(self._whole([text])[0])
+        return out
 
 
 @lru_cache(maxsize=2)
