@@ -2,7 +2,7 @@
 
 Byte-level tokenizers never merge across the blank that starts a word, and words
 recur, so the ids of "blank + word" are kept and texts are put together from them.
-New words are encoded many at a time. Other kinds of tokenizers encode each text whole.
+Other kinds of tokenizers encode each text whole.
 The kept words live as long as the Python worker and are bounded in number.
 """
 
@@ -15,7 +15,9 @@ import numpy as np
 
 ID_TYPE = np.dtype("<u4")
 MAX_KEPT_WORDS = 150_000
-_AT_ONCE = 2_000
+#: The character that stands for each byte in byte-level vocabularies: its own if printable, else the next one from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512), strict=False))
 
 
 class Encoder:
@@ -32,26 +34,30 @@ class Encoder:
         self._by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
                          and not spec.get("normalizer") and spec["model"]["type"] == "BPE")
         self._kept: dict[str, bytes | None] = {}
-        self._newline = self._whole(["\n"])[0]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _keep(self, new: list[str]) -> None:
-        """Keeps the ids of " " + word. Words with white space inside are encoded one by one, the others in one text of lines."""
-        plain = [w for w in new if len(w.split()) == 1 and w.isprintable()]
-        rest = list(set(new).difference(plain))
+        """Keeps the ids of " " + word.
+
+        Letters with at most a full stop or comma behind them go straight to the model, since the
+        tokenizer would cut them the same way; other words pass through the whole tokenizer.
+        """
+        model, ids, ends, plain, rest = self._tokenizer.model, [], [], [], []
+        for word in new:
+            mark = word[-1:] if word.endswith((".", ",")) else ""
+            if not word[:len(word) - len(mark)].isalpha():
+                rest.append(word)
+                continue
+            for part in filter(None, (" " + word[:len(word) - len(mark)], mark)):
+                ids += [t.id for t in model.tokenize(part.encode().decode("latin-1").translate(_BYTES))]
+            plain.append(word)
+            ends.append(len(ids) * ID_TYPE.itemsize)
+        flat = np.array(ids, dtype=ID_TYPE).tobytes()
+        self._kept.update((w, flat[start:end]) for w, start, end in zip(plain, [0, *ends], ends, strict=False))
         self._kept.update(zip(rest, self._whole([" " + w for w in rest]), strict=True))
         self._kept.update((w, None) for w in rest if not w or w[0].isspace())  # a blank before white space starts no word
-        newline = int(np.frombuffer(self._newline, ID_TYPE)[0])
-        for k in range(0, len(plain), _AT_ONCE):
-            some = plain[k:k + _AT_ONCE]
-            ids = self._whole([" " + "\n ".join(some) + "\n"])[0]
-            ends = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == newline) * ID_TYPE.itemsize
-            start = 0
-            for word, end in zip(some, ends.tolist(), strict=True):
-                self._kept[word] = ids[start:end]
-                start = end + ID_TYPE.itemsize
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
