@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,8 @@ def is_blank(c: Column) -> Column:
 def split_list(c: Column) -> Column:
     """Comma list as an array of trimmed, non-empty entries; null input gives null."""
     return F.filter(F.transform(F.split(c, ","), strip_ws), lambda x: x != "")
+
+
+def ascii_lower(c: Column) -> Column:
+    """The text with A-Z in lower case; all other characters stay."""
+    return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)

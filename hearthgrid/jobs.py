@@ -41,12 +41,15 @@ RADIUS_AREAS = 10
 def store_root(spark: SparkSession, raw_dir: str) -> str:
     """Table store of one raw delivery, under the session's shared checkpoint folder.
 
-    The folder name is a digest of the raw folder and of the files its five
-    bulk tables consist of, so a new or changed delivery gets its own load.
+    The folder name is a digest of the raw folder and of the path, size and
+    modification time of every file of its five bulk tables, so a new delivery
+    and one that was replaced in place get their own load.
     """
-    files = sorted(f for name in raw_src.BULK_TABLES
-                   for f in raw_src.read_table(spark, raw_dir, name).inputFiles())
-    digest = hashlib.sha1("\n".join([raw_dir.rstrip("/"), *files]).encode()).hexdigest()[:16]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([raw_src.table_path(raw_dir, name) for name in raw_src.BULK_TABLES]))
+    state = F.xxhash64("path", "length", "modificationTime")  # contents are not read
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(state), F.sum(state.cast("decimal(38,0)"))).first()
+    digest = hashlib.sha1(f"{raw_dir.rstrip('/')} {[str(x) for x in found]}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/hearthgrid/load-{digest}"
 
 
@@ -57,14 +60,10 @@ def _model(spark: SparkSession, raw_dir: str) -> ld.Load:
     """The loaded model of a raw folder: written once by `initial_load`, then read from the store.
 
     A completed load never changes, so its tables are remembered per
-    application and store folder. A session without a shared checkpoint
-    folder gets the lazy model instead, derived from the raw files inside
-    each query's own plan.
+    application and store folder. The session must name a shared checkpoint
+    folder; `load.load_from_dir` gives the lazy model without one.
     """
-    try:
-        root = store_root(spark, raw_dir)
-    except ValueError:
-        return ld.load_from_dir(spark, raw_dir)
+    root = store_root(spark, raw_dir)
     key = (spark.sparkContext.applicationId, root)
     if key not in _LOADED:
         ld.initial_load(spark, raw_dir, root)
@@ -149,6 +148,12 @@ def manufacturer_appliance_counts(spark: SparkSession, raw_dir: str) -> DataFram
                                             maker or "")
 
 
+def manufacturer_appliance_counts_json(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _model(spark, raw_dir)
+    return mf.manufacturer_appliance_document(t["appliance"], t["air_conditioner"], t["heater"], t["heat_pump"],
+                                              mf.busiest_manufacturer(t["appliance"]))
+
+
 def manufacturer_appliance_counts_all(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = _model(spark, raw_dir).tables
     return mf.manufacturer_appliance_counts_all(t["appliance"], t["air_conditioner"], t["heater"], t["heat_pump"])

@@ -1,37 +1,19 @@
-"""Approximate heavy hitters from mergeable frequent-item summaries.
+"""Approximate heavy hitters from mergeable frequent-item sketches.
 
-Each partition counts its keys and keeps at most k = ceil(1 / error)
-candidates, lowering every kept count by the (k+1)-th largest count (the
-Misra-Gries reduction). Summaries are merged by summing per key, so the
-estimate of a key is never above its true count and at most error x n
-below it (Agarwal et al., "Mergeable summaries", 2012). Only k rows per
-partition are shuffled, however many distinct keys the data has.
+Spark's `approx_top_k` keeps one sketch of bounded size per task and merges them, so the
+shuffle doesn't grow with the number of distinct keys.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def heavy_hitters(df: DataFrame, key: str, error: float) -> DataFrame:
-    """(key, approx_count) candidates whose estimate is within error x n of the true count."""
-    k = max(1, math.ceil(1.0 / error))
-
-    def summarize(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf[key].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        if len(counts) > k:
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({key: counts.index.astype(object), "approx_count": counts.to_numpy().astype("int64")})
-
-    summaries = df.select(key).mapInPandas(summarize, schema=f"`{key}` string, approx_count long")
-    return summaries.groupBy(key).agg(F.sum("approx_count").alias("approx_count"))
+    """(key, approx_count) of all keys with more than error x n rows, and some others; counts are within error x n."""
+    most = math.ceil(1 / error)
+    tracked = math.ceil(3.5 / error)  # the sketch's error is at most 3.5 / its size
+    return (df.where(df[key].isNotNull()).selectExpr(f"inline(approx_top_k(`{key}`, {most}, {tracked}))")
+            .selectExpr(f"item AS `{key}`", "count AS approx_count"))

@@ -143,7 +143,8 @@ def _subtype_values(numbered: DataFrame) -> DataFrame:
     water = F.col("appliance_type") == "WaterHeater"
     ac, heat, hp = air & _flag("air_conditioner"), air & _flag("heater"), air & _flag("heat_pump")
     return numbered.select(
-        "seq", "email", "appliance_number", "appliance_type",
+        "seq", "email", "appliance_number", "appliance_type", "manufacturer",
+        F.when(F.col("model_name") != "", F.col("model_name")).alias("model_name"),
         F.when(air, int_of_text(F.col("fan_rpm"))).alias("fan_rpm"),
         ac.alias("is_air_conditioner"), heat.alias("is_heater"), hp.alias("is_heat_pump"),
         F.when(ac, float_of_text(F.col("eer"))).alias("eer"),
@@ -157,7 +158,7 @@ def _subtype_values(numbered: DataFrame) -> DataFrame:
 
 def appliance_subtype_rows(numbered: DataFrame) -> DataFrame:
     """Subtype and role values of numbered forms, ready for the five subtype tables."""
-    return _subtype_values(numbered).drop("appliance_type")
+    return _subtype_values(numbered).drop("appliance_type", "manufacturer", "model_name")
 
 
 def subtype_tables(numbered: DataFrame) -> dict[str, DataFrame]:
@@ -170,7 +171,7 @@ def subtype_tables(numbered: DataFrame) -> dict[str, DataFrame]:
         "heater": s.where("is_heater").select(*key, F.col("heater_energy_source").alias("energy_source")),
         "heat_pump": s.where("is_heat_pump").select(*key, "seer", "hspf"),
         "water_heater": s.where(F.col("appliance_type") == "WaterHeater").select(
-            *key, "tank_gallons", "temperature_setting", F.col("water_energy_source").alias("energy_source")),
+            *key, "model_name", "manufacturer", "tank_gallons", "temperature_setting", F.col("water_energy_source").alias("energy_source")),
     }
 
 

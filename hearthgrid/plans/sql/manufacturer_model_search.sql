@@ -1,4 +1,4 @@
 SELECT manufacturer, model_name,
-  coalesce(contains(upper(manufacturer), 'PRO'), false) AS manufacturer_match,
-  coalesce(contains(upper(model_name), 'PRO'), false) AS model_match
+  coalesce(contains(lower(manufacturer), 'pro'), false) AS manufacturer_match,
+  coalesce(contains(lower(model_name), 'pro'), false) AS model_match
 FROM appliance WHERE upper(manufacturer) LIKE '%PRO%' OR upper(model_name) LIKE '%PRO%'

@@ -8,7 +8,8 @@ may also be read from delimited text (CSV or TSV with a header row).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, F4, L, B, TS = T.StringType(), T.IntegerType(), T.FloatType(), T.LongType(), T.BooleanType(), T.TimestampType()
@@ -50,9 +51,13 @@ BULK_TABLES = ("postal_codes", "manufacturers", "household_records", "appliance_
 FORM_TABLES = ("household_forms", "appliance_forms", "generator_forms", "removal_forms")
 
 
+def table_path(raw_dir: str, name: str) -> str:
+    return f"{raw_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw table from `<raw_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(raw_dir, name))
 
 
 def read_bulk(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -63,9 +68,21 @@ def read_bulk(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 def read_delimited(spark: SparkSession, path: str, name: str, sep: str = "\t") -> DataFrame:
     """A bulk table from delimited text with a header row (TSV by default, CSV with sep=',').
 
-    White space inside fields is kept: trailing spaces of postal codes and
-    e-mail addresses are part of the raw values the load must judge.
+    Columns are matched by their header names, in any order. White space inside
+    fields is kept: trailing spaces of postal codes and e-mail addresses are part
+    of the raw values the load must judge. An integer may have a zero fraction
+    (`300.0`). Text that is no value of its column's type stops the read with an
+    error that quotes it, so no value is lost.
     """
-    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("sep", sep)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE").csv(path))
+    text = (spark.read.option("header", True).option("sep", sep)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+    def value(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.StringType):
+            return F.col(field.name)
+        whole = F.regexp_replace(field.name, r"^(\s*[+-]?\d+)\.0+(\s*)$", "$1$2") if isinstance(field.dataType, T.IntegerType) else F.col(field.name)
+        read = whole.try_cast(field.dataType)
+        problem = F.concat(F.lit(f"{field.name} holds text that is no {field.dataType.simpleString()}: "), F.col(field.name))
+        return F.when(F.col(field.name).isNotNull() & read.isNull(), F.raise_error(problem).cast(field.dataType)).otherwise(read)
+
+    return text.select(*[value(f).alias(f.name) for f in SCHEMAS[name]])

@@ -57,8 +57,10 @@ class TableStore:
     def _read_commits(self) -> dict[str, tuple[str, int]]:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits/*")
-        except AnalysisException:
-            return {}
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}  # nothing was ever written here
         rows = (log.groupBy("table_name")
                 .agg(F.max_by(F.struct("path", "rows"), "committed_at").alias("c"))
                 .select("table_name", "c.path", "c.rows").collect())
