@@ -21,8 +21,8 @@ from hearthgrid.llm.statistics import labelled_sample, summed
 GRAMS = (4, 5, 6)
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
-#: Labelled documents that the classifier is fitted on, at most.
-MAX_LABELLED = 50_000
+#: Labelled documents, at most: for the log-count ratios, and of these for the regression, which runs on one machine.
+MAX_LABELLED, MAX_FITTED = 50_000, 5_000
 #: Standard errors by which a log-count ratio must differ from 0.
 SIGNIFICANT = 3.0
 _AT_ONCE = 1 << 20
@@ -105,12 +105,13 @@ def score(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled
     ratios = log_count_ratios(sample)
     wanted = ratios != 0
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([_grams(t, wanted) for t in texts])
+        return pd.Series([_grams(t, wanted).astype("<i4").tobytes() for t in texts])
 
-    known = sample.select(features("text").alias("x"), "label").toPandas()
-    weights, intercept = fit(list(known["x"]), (known["label"] > 0).to_numpy(float), ratios) if len(known) else (ratios.astype(np.float32), 0.0)
+    some = labelled_sample(docs, labels, label, min(max_labelled, MAX_FITTED))
+    known = some.select(features("text").alias("x"), "label").toPandas()
+    weights, intercept = fit([np.frombuffer(x, "<i4") for x in known["x"]], (known["label"] > 0).to_numpy(float), ratios) if len(known) else (ratios.astype(np.float32), 0.0)
     wanted = weights != 0
 
     @F.pandas_udf("double")
