@@ -63,8 +63,8 @@ def contained_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     empty, punctuation only) matches nothing. Repeated rows each get their result.
     """
     prefixes = _prefixes(docs, items, window)
-    keyed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"), F.col("text").alias("text"))
-    places = (keyed.select("key", F.posexplode(words("text")).alias("place", "word"))
+    keyed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
+    places = (keyed.select("key", F.posexplode(words("row.text")).alias("place", "word"))
               .select("key", "place", F.xxhash64("word").alias("hash"))
               .join(broadcast_below(prefixes.select("hash").distinct().checkpoint(), BROADCAST_WORDS), "hash"))
     start = F.col("place") - F.col("offset")
@@ -74,7 +74,7 @@ def contained_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
                      & (F.slice("w", c["start"] + 1, c["size"]) == c["window"]))
     place = lambda c: F.struct(c["start"].alias("start"), (c["start"] + c["size"]).alias("end"))
     return (keyed.join(candidates, "key", "left")
-            .select("row", words("text").alias("w"), "candidates")
+            .select("row", words("row.text").alias("w"), "candidates")
             .select("row", F.size("w").cast("long").alias("n_words"), F.coalesce(found, F.array()).alias("found"))
             .transform(lambda df: computed_once(df, "row", n_words=F.col("n_words"), n_hit=F.coalesce(_covered(F.transform("found", place)), F.lit(0)).cast("long"),
                                                 items=F.array_sort(F.array_distinct(F.transform("found", lambda c: c["item_id"].cast("string")))))))
