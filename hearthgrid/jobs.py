@@ -16,6 +16,7 @@ and radii of 50 miles (one centre), 25 miles (all centres) and 10 miles
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from hearthgrid.plans import quality as dq
 from hearthgrid.plans import radius as rd
 from hearthgrid.plans import water_heaters as wh
 from hearthgrid.sources import raw as raw_src
-from hearthgrid.sources.store import shared_dir
+from hearthgrid.sources.store import TableStore, shared_dir
 
 SEARCH_TEXT = "pro"
 RADIUS_ONE = 50
@@ -419,12 +420,22 @@ def apply_removals(spark: SparkSession, raw_dir: str) -> DataFrame:
     return intake.removed_items(forms, t["appliance"], t["power_generation"])
 
 
+def register_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Registers all submitted forms in a branch of the stored model and returns the decision on each.
+
+    The loaded delivery itself stays as it is, so every run starts from the same tables.
+    """
+    _model(spark, raw_dir)
+    root = store_root(spark, raw_dir)
+    branch = TableStore(spark, root).branch(f"{root}/registered-{uuid.uuid4().hex[:12]}")
+    forms = [raw_src.read_table(spark, raw_dir, f"{kind}_forms") for kind in ("household", "appliance", "generator")]
+    return intake.commit_submissions(spark, branch.root, *forms)
+
+
 # ---------------------------------------------------------------- refresh
 
 def report_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load once into the shared store (skipped when loaded), then write every menu report as a table."""
-    import uuid
-
     from hearthgrid.plans import refresh
 
     root = store_root(spark, raw_dir)

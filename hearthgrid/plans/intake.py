@@ -205,6 +205,47 @@ def generator_rows(validated: DataFrame, power_generation: DataFrame) -> DataFra
         F.when(strip_ws(F.col("storage_kwh")) != "", int_of_text(F.col("storage_kwh"))).alias("storage_kwh"))
 
 
+# ---------------------------------------------------------------- registration
+
+DECISIONS = "submission_decisions"
+
+
+def commit_submissions(spark, store_root: str, households: DataFrame, appliances: DataFrame,
+                       generators: DataFrame) -> DataFrame:
+    """Register submitted forms in the stored model tables; returns the store's decisions (form, seq, email, status, reason).
+
+    Accepted rows are appended to the model tables that the reports read, together with the decisions on all
+    forms, in one commit: a run stopped before it has changed nothing. A form that was decided earlier, told by
+    its seq, is left out, so a rerun adds nothing.
+    """
+    from hearthgrid.plans.load import MODEL_TABLES
+    from hearthgrid.sources.store import TableStore
+
+    store = TableStore(spark, store_root)
+    t = store.read_all(MODEL_TABLES)
+
+    def undecided(forms: DataFrame, kind: str) -> DataFrame:
+        if not store.has(DECISIONS):
+            return forms
+        return forms.join(store.read(DECISIONS).where(F.col("form") == kind).select("seq"), "seq", "left_anti")
+
+    homes = validate_households(undecided(households, "household"), t["households"], t["postal"]).checkpoint()
+    known = t["households"].select("email").unionByName(homes.where(F.col("status") == ACCEPTED).select("email"))
+    items = validate_appliances(undecided(appliances, "appliance"), known, t["manufacturer"]).checkpoint()
+    numbered = number_appliances(items, t["appliance"]).checkpoint()
+    sources = validate_generators(undecided(generators, "generator"), known).checkpoint()
+    added = {"households": accepted_households(homes), "public_utilities": accepted_utilities(homes),
+             "appliance": appliance_rows(numbered), **subtype_tables(numbered),
+             "power_generation": generator_rows(sources, t["power_generation"])}
+    decided = [forms.select(F.lit(kind).alias("form"), "seq", "email", "status", reason.alias("reason"))
+               for kind, forms, reason in (("household", homes, F.when(F.col("status") != ACCEPTED, F.col("status"))),
+                                           ("appliance", items, F.col("reason")),
+                                           ("generator", sources, F.col("reason")))]
+    store.append({**{name: rows.to(t[name].schema) for name, rows in added.items()},
+                  DECISIONS: decided[0].unionByName(decided[1]).unionByName(decided[2])})
+    return store.read(DECISIONS)
+
+
 # ---------------------------------------------------------------- removals
 
 def removed_items(forms: DataFrame, appliance: DataFrame, power_generation: DataFrame) -> DataFrame:

@@ -426,16 +426,13 @@ def initial_load(spark: SparkSession, raw_dir: str, store_root: str, parallel: i
     steps = _load_steps(raw_src.read_bulk(spark, raw_dir))
     pending = {name: (deps, build) for name, deps, build in steps if name not in done}
 
-    def get(name: str) -> DataFrame:
-        return spark.read.parquet(store.commits()[name][0])
-
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         running = {}
         while pending or running:
             committed = store.commits()
             for name in [n for n, (deps, _) in pending.items() if all(d in committed for d in deps)]:
                 build = pending.pop(name)[1]
-                running[pool.submit(lambda n=name, b=build: store.write(n, b(get)))] = name
+                running[pool.submit(lambda n=name, b=build: store.write(n, b(store.read)))] = name
             if not running:
                 raise RuntimeError(f"load steps cannot start: {sorted(pending)}")
             finished, _ = wait(running, return_when=FIRST_COMPLETED)
@@ -443,7 +440,7 @@ def initial_load(spark: SparkSession, raw_dir: str, store_root: str, parallel: i
                 running.pop(future)
                 future.result()
     done = store.commits()
-    rows = [(t, done[t][1]) for t in MODEL_TABLES]
+    rows = [(t, done[t]) for t in MODEL_TABLES]
     return literal_rows(spark, LOAD_COUNTS_SCHEMA, rows)
 
 

@@ -4,7 +4,8 @@ Every write goes to a fresh folder `<root>/tables/<name>/<attempt>` and is
 recorded in the commit log `<root>/_commits/` (one small record folder per
 write, so concurrent writes never share an output folder) only after Spark
 has committed it, together with its row count. Readers see only recorded folders, so a
-table is either wholly there or absent; a job stopped midway and started
+table is either wholly there or absent. Appended rows get folders of their own,
+and one record adds them to all their tables at once. A job stopped midway and started
 again rewrites only the tables that have no record, and never duplicates
 rows. Folders of attempts that were never recorded are left in place for the
 operator to inspect; nothing is deleted.
@@ -26,6 +27,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("appended", T.BooleanType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
@@ -44,55 +46,77 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: dict[str, tuple[str, int]] | None = None
+        self._known: dict[str, list[tuple[str, int]]] | None = None
         self._lock = threading.Lock()
 
-    def commits(self) -> dict[str, tuple[str, int]]:
-        """Committed tables: name -> (path, rows). The latest record of a name wins."""
+    def _parts(self) -> dict[str, list[tuple[str, int]]]:
+        """The folders of each committed table with their row counts."""
         with self._lock:
             if self._known is None:
                 self._known = self._read_commits()
             return dict(self._known)
 
-    def _read_commits(self) -> dict[str, tuple[str, int]]:
+    def commits(self) -> dict[str, int]:
+        """Committed tables: name -> rows."""
+        return {name: sum(rows for _, rows in parts) for name, parts in self._parts().items()}
+
+    def _read_commits(self) -> dict[str, list[tuple[str, int]]]:
+        """The latest whole write of each table and all that was appended since."""
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits/*")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}  # nothing was ever written here
-        rows = (log.groupBy("table_name")
-                .agg(F.max_by(F.struct("path", "rows"), "committed_at").alias("c"))
-                .select("table_name", "c.path", "c.rows").collect())
-        return {r["table_name"]: (r["path"], int(r["rows"])) for r in rows}
+        known: dict[str, list[tuple[str, int]]] = {}
+        for r in log.orderBy("committed_at", "appended").collect():
+            before = known.get(r["table_name"], []) if r["appended"] else []
+            known[r["table_name"]] = [*before, (r["path"], r["rows"])]
+        return known
 
     def has(self, name: str) -> bool:
         return name in self.commits()
 
-    def write(self, name: str, df: DataFrame) -> int:
-        """Write a table to a fresh folder, then record it; returns its row count.
-
-        The count is observed while the table is written, so it costs no extra job.
-        """
+    def _put(self, name: str, df: DataFrame) -> tuple[str, int]:
+        """Write rows to a fresh folder; they are counted on the way, which costs no extra job."""
         attempt = uuid.uuid4().hex
         path = f"{self.root}/tables/{name}/{attempt}"
         seen = Observation(f"rows-{attempt}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(seen.get["rows"])
-        record = literal_rows(self.spark, _COMMIT_SCHEMA, [(name, path, rows, None)])
+        return path, int(seen.get["rows"])
+
+    def _record(self, label: str, entries: list[tuple[str, str, int, bool]]) -> None:
+        """One commit record for some (table, path, rows, appended); readers see all of them or none."""
+        record = literal_rows(self.spark, _COMMIT_SCHEMA, [(*entry, None) for entry in entries])
         (record.withColumn("committed_at", F.current_timestamp()).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.root}/_commits/{name}-{attempt}"))
+         .write.mode("errorifexists").parquet(f"{self.root}/_commits/{label}-{uuid.uuid4().hex}"))
         with self._lock:
             if self._known is not None:
-                self._known[name] = (path, rows)
+                for name, path, rows, appended in entries:
+                    self._known[name] = [*(self._known.get(name, []) if appended else []), (path, rows)]
+
+    def write(self, name: str, df: DataFrame) -> int:
+        """Write a table as a whole, then record it; returns its row count."""
+        path, rows = self._put(name, df)
+        self._record(name, [(name, path, rows, False)])
         return rows
 
+    def append(self, tables: dict[str, DataFrame]) -> None:
+        """Add rows to several tables in one step; what the tables hold already isn't written again."""
+        self._record("append", [(name, *self._put(name, df), True) for name, df in tables.items()])
+
+    def branch(self, root: str) -> TableStore:
+        """A new store that starts with this one's tables, read where they are; later writes to either leave the other as it is."""
+        new = TableStore(self.spark, root)
+        new._record("branch", [(name, path, rows, k > 0) for name, parts in self._parts().items()
+                               for k, (path, rows) in enumerate(parts)])
+        return new
+
     def read(self, name: str) -> DataFrame:
-        commits = self.commits()
-        if name not in commits:
+        parts = self._parts()
+        if name not in parts:
             raise KeyError(f"table {name} is not in the store at {self.root}")
-        return self.spark.read.parquet(commits[name][0])
+        return self.spark.read.parquet(*[path for path, _ in parts[name]])
 
     def read_all(self, names) -> dict[str, DataFrame]:
-        commits = self.commits()
-        return {n: self.spark.read.parquet(commits[n][0]) for n in names}
+        return {n: self.read(n) for n in names}

@@ -158,7 +158,7 @@ def test_initial_load_resumes_after_a_stop_without_duplicates(spark, scratch, da
     store = TableStore(spark, scratch)
     # A run that stopped after its first two tables, plus a half-written folder it left behind.
     store.write("staging_postal", ld.resolve_postal_codes(raw["postal_codes"]))
-    store.write("postal", ld.postal_from(spark.read.parquet(store.commits()["staging_postal"][0])))
+    store.write("postal", ld.postal_from(store.read("staging_postal")))
     raw["household_records"].limit(3).write.parquet(f"{scratch}/tables/households/partial")
     counts = {r["table_name"]: r["rows"] for r in ld.initial_load(spark, raw_dir, scratch).collect()}
     lazy = ld.load_from_dir(spark, raw_dir)
