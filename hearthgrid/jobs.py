@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,16 @@ def store_root(spark: SparkSession, raw_dir: str) -> str:
     modification time of every file of its five bulk tables, so a new delivery
     and one that was replaced in place get their own load.
     """
+    return f"{shared_dir(spark)}/hearthgrid/load-{_state(spark, raw_dir, raw_src.BULK_TABLES)}"
+
+
+def _state(spark: SparkSession, raw_dir: str, tables: Iterable[str]) -> str:
+    """A digest of the raw folder's name and of the path, size and modification time of the tables' files."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .load([raw_src.table_path(raw_dir, name) for name in raw_src.BULK_TABLES]))
+             .load([raw_src.table_path(raw_dir, name) for name in tables]))
     state = F.xxhash64("path", "length", "modificationTime")  # contents are not read
     found = files.agg(F.count(F.lit(1)), F.bit_xor(state), F.sum(state.cast("decimal(38,0)"))).first()
-    digest = hashlib.sha1(f"{raw_dir.rstrip('/')} {[str(x) for x in found]}".encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/hearthgrid/load-{digest}"
+    return hashlib.sha1(f"{raw_dir.rstrip('/')} {[str(x) for x in found]}".encode()).hexdigest()[:16]
 
 
 _LOADED: dict[tuple[str, str], ld.Load] = {}
@@ -365,71 +370,83 @@ def dq_null_length_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dq.dq_null_length_summary(raw_src.read_bulk(spark, raw_dir))
 
 
+def dq_fk_repairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dq.dq_fk_repairs(raw_src.read_bulk(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- intake
 
-def _validated_households(spark, raw_dir, t):
-    forms = raw_src.read_table(spark, raw_dir, "household_forms")
-    return intake.validate_households(forms, t["households"], t["postal"])
+FORMS = ("household", "appliance", "generator")
 
 
-def intake_validate_households(spark: SparkSession, raw_dir: str) -> DataFrame:
-    t = _model(spark, raw_dir).tables
-    return _validated_households(spark, raw_dir, t).select("seq", "email", "status")
+def _forms(spark, raw_dir, *kinds):
+    return [raw_src.read_table(spark, raw_dir, f"{kind}_forms") for kind in kinds]
 
 
-def intake_accepted_households(spark: SparkSession, raw_dir: str) -> DataFrame:
-    t = _model(spark, raw_dir).tables
-    return intake.accepted_households(_validated_households(spark, raw_dir, t))
+def _branch(spark, raw_dir) -> str:
+    """A new version of the loaded tables to change; the loaded delivery itself stays as it is."""
+    _model(spark, raw_dir)
+    root = store_root(spark, raw_dir)
+    return TableStore(spark, root).branch(f"{root}/changed-{uuid.uuid4().hex[:12]}").root
 
 
-def intake_utilities(spark: SparkSession, raw_dir: str) -> DataFrame:
-    t = _model(spark, raw_dir).tables
-    return intake.accepted_utilities(_validated_households(spark, raw_dir, t))
+def _registered(spark, raw_dir) -> TableStore:
+    """The version of the loaded tables in which all submitted forms are registered, made when first needed."""
+    _model(spark, raw_dir)
+    root = store_root(spark, raw_dir)
+    store = TableStore(spark, f"{root}/registered-{_state(spark, raw_dir, [f'{kind}_forms' for kind in FORMS])}")
+    if not store.has("households"):
+        TableStore(spark, root).branch(store.root)
+    if not TableStore(spark, store.root).has(intake.DECISIONS):
+        intake.commit_submissions(spark, store.root, *_forms(spark, raw_dir, *FORMS))
+    return TableStore(spark, store.root)
+
+
+def register_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Registers all submitted forms in a version of the stored model and returns the decision on each."""
+    return _registered(spark, raw_dir).read(intake.DECISIONS)
 
 
-def _known_emails(spark, raw_dir, t):
-    accepted = _validated_households(spark, raw_dir, t).where(F.col("status") == intake.ACCEPTED)
-    return t["households"].select("email").unionByName(accepted.select("email"))
+def intake_validate_households(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _registered(spark, raw_dir).read(intake.SUBMITTED["household"]).select("seq", "email", "status")
 
 
-def _numbered_appliances(spark, raw_dir):
-    t = _model(spark, raw_dir).tables
-    forms = raw_src.read_table(spark, raw_dir, "appliance_forms")
-    validated = intake.validate_appliances(forms, _known_emails(spark, raw_dir, t), t["manufacturer"])
-    return intake.number_appliances(validated, t["appliance"])
+def intake_accepted_households(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return intake.accepted_households(_registered(spark, raw_dir).read(intake.SUBMITTED["household"]))
+
+
+def intake_utilities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return intake.accepted_utilities(_registered(spark, raw_dir).read(intake.SUBMITTED["household"]))
 
 
 def intake_appliances(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return intake.appliance_rows(_numbered_appliances(spark, raw_dir))
+    return intake.appliance_rows(_registered(spark, raw_dir).read(intake.SUBMITTED["appliance"]))
 
 
 def intake_appliance_subtypes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return intake.appliance_subtype_rows(_numbered_appliances(spark, raw_dir))
+    return intake.appliance_subtype_rows(_registered(spark, raw_dir).read(intake.SUBMITTED["appliance"]))
 
 
 def intake_generators(spark: SparkSession, raw_dir: str) -> DataFrame:
-    t = _model(spark, raw_dir).tables
-    forms = raw_src.read_table(spark, raw_dir, "generator_forms")
-    validated = intake.validate_generators(forms, _known_emails(spark, raw_dir, t))
-    return intake.generator_rows(validated, t["power_generation"])
+    return _registered(spark, raw_dir).read(intake.SUBMITTED["generator"])
 
 
 def apply_removals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    t = _model(spark, raw_dir).tables
-    forms = raw_src.read_table(spark, raw_dir, "removal_forms")
-    return intake.removed_items(forms, t["appliance"], t["power_generation"])
+    """Deletes the requested items from a version of the loaded tables and returns them."""
+    return intake.commit_removals(spark, _branch(spark, raw_dir), *_forms(spark, raw_dir, "removal"))
 
 
-def register_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Registers all submitted forms in a branch of the stored model and returns the decision on each.
+def process_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Applies all forms to a version of the loaded tables; per table its rows before and after, added and removed."""
+    return intake.process_submissions(spark, _branch(spark, raw_dir), *_forms(spark, raw_dir, *FORMS, "removal"))
 
-    The loaded delivery itself stays as it is, so every run starts from the same tables.
-    """
-    _model(spark, raw_dir)
-    root = store_root(spark, raw_dir)
-    branch = TableStore(spark, root).branch(f"{root}/registered-{uuid.uuid4().hex[:12]}")
-    forms = [raw_src.read_table(spark, raw_dir, f"{kind}_forms") for kind in ("household", "appliance", "generator")]
-    return intake.commit_submissions(spark, branch.root, *forms)
+
+def open_registrations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Submitted households that can't finish their registration once all forms are applied."""
+    root = _branch(spark, raw_dir)
+    intake.process_submissions(spark, root, *_forms(spark, raw_dir, *FORMS, "removal"))
+    homes = TableStore(spark, root).read(intake.SUBMITTED["household"]).where(F.col("status") == intake.ACCEPTED)
+    return hh.open_registrations(ld.stored_model(spark, root), homes)
 
 
 # ---------------------------------------------------------------- refresh

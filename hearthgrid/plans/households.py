@@ -61,6 +61,15 @@ def household_completion_status(tables: dict[str, DataFrame]) -> DataFrame:
                         & (F.col("on_grid") | (F.col("generator_count") >= 1)))
 
 
+def open_registrations(tables: dict[str, DataFrame], submitted: DataFrame) -> DataFrame:
+    """Of the submitted households (email, seq) those that may not finish their registration, and what each lacks."""
+    mine = {name: tables[name].join(submitted.select("email"), "email", "left_semi")
+            for name in ("households", "appliance", "power_generation", "public_utilities")}
+    return (household_completion_status(mine).where(~F.col("can_finish")).join(submitted.select("email", "seq"), "email")
+            .select("email", "seq", (F.col("appliance_count") == 0).alias("lacks_appliance"),
+                    (~F.col("on_grid") & (F.col("generator_count") == 0)).alias("lacks_power")))
+
+
 def enum_domains(tables: dict[str, DataFrame]) -> DataFrame:
     """The six value domains in declared order, each value with its row count in the loaded tables."""
     t = tables

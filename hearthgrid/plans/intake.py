@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearthgrid.functions import domains as D
 from hearthgrid.functions.text import (float_of_text, int_of_text, is_blank, is_decimal_text, is_int_text,
                                        norm_postal, strip_ws)
 from hearthgrid.operators.numbering import position_within_group
-from hearthgrid.plans.load import first_failure
+from hearthgrid.plans.load import MODEL_TABLES, first_failure
+from hearthgrid.sources.literal import literal_rows
+from hearthgrid.sources.store import TableStore
 
 ACCEPTED = "accepted"
 
@@ -25,6 +28,11 @@ def distinct_forms(forms: DataFrame) -> DataFrame:
     return forms.dropDuplicates(["seq"])
 
 
+def _of_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The table's rows of the batch's households. A small batch is broadcast by Spark, so the table itself doesn't move."""
+    return table.join(batch.select("email"), "email", "left_semi")
+
+
 # ---------------------------------------------------------------- households
 
 def validate_households(forms: DataFrame, households: DataFrame, postal: DataFrame) -> DataFrame:
@@ -37,7 +45,7 @@ def validate_households(forms: DataFrame, households: DataFrame, postal: DataFra
     map-side combined aggregate, not a window), so a hot email is no hot task.
     """
     f = distinct_forms(forms).withColumn("postal_code", norm_postal(F.col("postal")))
-    f = (f.join(households.select("email", F.lit(True).alias("_registered")), "email", "left")
+    f = (f.join(_of_batch(households.select("email"), forms).withColumn("_registered", F.lit(True)), "email", "left")
          .join(postal.select("postal_code", F.lit(True).alias("_known_postal")), "postal_code", "left"))
     postal_ok = F.coalesce(F.col("_known_postal"), F.lit(False))
     size_ok = is_int_text(F.col("square_footage"))
@@ -79,7 +87,7 @@ def accepted_utilities(validated: DataFrame) -> DataFrame:
 
 def number_after_existing(accepted: DataFrame, existing: DataFrame, number_col: str, name: str) -> DataFrame:
     """Adds `name` = the email's largest existing `number_col` (0 if none) + rank of seq among accepted forms."""
-    top = existing.groupBy("email").agg(F.max(number_col).alias("_max"))
+    top = _of_batch(existing, accepted).groupBy("email").agg(F.max(number_col).alias("_max"))
     ranked = position_within_group(accepted, "email", "seq", "_pos")
     return (ranked.join(top, "email", "left")
             .withColumn(name, (F.coalesce(F.col("_max"), F.lit(0)) + F.col("_pos")).cast("int"))
@@ -95,7 +103,7 @@ def _flag(c: str) -> Column:
 def validate_appliances(forms: DataFrame, known_emails: DataFrame, manufacturer: DataFrame) -> DataFrame:
     """Every distinct appliance form with `reason` (null when accepted) and `status`."""
     f = (distinct_forms(forms)
-         .join(known_emails.select("email").distinct().withColumn("_known", F.lit(True)), "email", "left")
+         .join(_of_batch(known_emails.select("email"), forms).distinct().withColumn("_known", F.lit(True)), "email", "left")
          .join(manufacturer.select(F.col("manufacturer"), F.lit(True).alias("_maker")), "manufacturer", "left"))
     air = F.col("appliance_type") == "AirHandler"
     water = F.col("appliance_type") == "WaterHeater"
@@ -180,7 +188,7 @@ def subtype_tables(numbered: DataFrame) -> dict[str, DataFrame]:
 def validate_generators(forms: DataFrame, known_emails: DataFrame) -> DataFrame:
     """Every distinct generator form with `reason` (null when accepted) and `status`."""
     f = distinct_forms(forms).join(
-        known_emails.select("email").distinct().withColumn("_known", F.lit(True)), "email", "left")
+        _of_batch(known_emails.select("email"), forms).distinct().withColumn("_known", F.lit(True)), "email", "left")
     reason = first_failure([
         (F.col("_known"), "unknown household"),
         (F.col("generator_type").isin(*D.GENERATION_TYPES), "unknown generator type"),
@@ -208,6 +216,15 @@ def generator_rows(validated: DataFrame, power_generation: DataFrame) -> DataFra
 # ---------------------------------------------------------------- registration
 
 DECISIONS = "submission_decisions"
+#: Accepted and rejected household forms, and the numbered rows of accepted appliance and generator forms.
+SUBMITTED = {"household": "submitted_households", "appliance": "submitted_appliances", "generator": "submitted_generators"}
+
+
+def _undecided(store: TableStore, forms: DataFrame, kind: str) -> DataFrame:
+    """The forms that no earlier run has decided, told by their seq."""
+    if not store.has(DECISIONS):
+        return forms
+    return forms.join(store.read(DECISIONS).where(F.col("form") == kind).select("seq"), "seq", "left_anti")
 
 
 def commit_submissions(spark, store_root: str, households: DataFrame, appliances: DataFrame,
@@ -216,32 +233,24 @@ def commit_submissions(spark, store_root: str, households: DataFrame, appliances
 
     Accepted rows are appended to the model tables that the reports read, together with the decisions on all
     forms, in one commit: a run stopped before it has changed nothing. A form that was decided earlier, told by
-    its seq, is left out, so a rerun adds nothing.
+    its seq, is left out, so a rerun adds nothing. The forms as decided are kept too (`SUBMITTED`).
     """
-    from hearthgrid.plans.load import MODEL_TABLES
-    from hearthgrid.sources.store import TableStore
-
     store = TableStore(spark, store_root)
     t = store.read_all(MODEL_TABLES)
-
-    def undecided(forms: DataFrame, kind: str) -> DataFrame:
-        if not store.has(DECISIONS):
-            return forms
-        return forms.join(store.read(DECISIONS).where(F.col("form") == kind).select("seq"), "seq", "left_anti")
-
-    homes = validate_households(undecided(households, "household"), t["households"], t["postal"]).checkpoint()
+    homes = validate_households(_undecided(store, households, "household"), t["households"], t["postal"]).checkpoint()
     known = t["households"].select("email").unionByName(homes.where(F.col("status") == ACCEPTED).select("email"))
-    items = validate_appliances(undecided(appliances, "appliance"), known, t["manufacturer"]).checkpoint()
+    items = validate_appliances(_undecided(store, appliances, "appliance"), known, t["manufacturer"]).checkpoint()
     numbered = number_appliances(items, t["appliance"]).checkpoint()
-    sources = validate_generators(undecided(generators, "generator"), known).checkpoint()
+    sources = validate_generators(_undecided(store, generators, "generator"), known).checkpoint()
+    generation = generator_rows(sources, t["power_generation"]).checkpoint()
     added = {"households": accepted_households(homes), "public_utilities": accepted_utilities(homes),
-             "appliance": appliance_rows(numbered), **subtype_tables(numbered),
-             "power_generation": generator_rows(sources, t["power_generation"])}
+             "appliance": appliance_rows(numbered), **subtype_tables(numbered), "power_generation": generation}
     decided = [forms.select(F.lit(kind).alias("form"), "seq", "email", "status", reason.alias("reason"))
                for kind, forms, reason in (("household", homes, F.when(F.col("status") != ACCEPTED, F.col("status"))),
                                            ("appliance", items, F.col("reason")),
                                            ("generator", sources, F.col("reason")))]
     store.append({**{name: rows.to(t[name].schema) for name, rows in added.items()},
+                  SUBMITTED["household"]: homes, SUBMITTED["appliance"]: numbered, SUBMITTED["generator"]: generation,
                   DECISIONS: decided[0].unionByName(decided[1]).unionByName(decided[2])})
     return store.read(DECISIONS)
 
@@ -259,40 +268,61 @@ def removed_items(forms: DataFrame, appliance: DataFrame, power_generation: Data
     return apps.unionByName(gens).select("target", "email", F.col("number").cast("int"))
 
 
+#: Tables that lose rows by removals: the request's target and the table's name for its number.
+REMOVAL_KEYS = {**dict.fromkeys(("appliance", "air_handler", "air_conditioner", "heater", "heat_pump", "water_heater"),
+                                ("appliance", "appliance_number")),
+                "power_generation": ("generator", "power_generator_number")}
+
+
+def _named(removed: DataFrame, target: str, number: str) -> DataFrame:
+    return removed.where(F.col("target") == target).select("email", F.col("number").alias(number))
+
+
+def _holds(table: DataFrame, removed: DataFrame, target: str, number: str) -> bool:
+    return not table.join(_named(removed, target, number), ["email", number], "left_semi").isEmpty()
+
+
 def apply_removals(tables: dict[str, DataFrame], removed: DataFrame) -> dict[str, DataFrame]:
     """Tables without the removed items: appliances with all five subtype rows, and generators."""
-    key = ["email", "appliance_number"]
-    apps = removed.where(F.col("target") == "appliance").select("email", F.col("number").alias("appliance_number"))
-    gens = removed.where(F.col("target") == "generator").select(
-        "email", F.col("number").alias("power_generator_number"))
-    out = dict(tables)
-    for name in ("appliance", "air_handler", "air_conditioner", "heater", "heat_pump", "water_heater"):
-        out[name] = tables[name].join(apps, key, "left_anti")
-    out["power_generation"] = tables["power_generation"].join(gens, ["email", "power_generator_number"], "left_anti")
-    return out
+    return {**tables, **{name: tables[name].join(_named(removed, *key), ["email", key[1]], "left_anti")
+                         for name, key in REMOVAL_KEYS.items()}}
 
 
 def commit_removals(spark, store_root: str, forms: DataFrame) -> DataFrame:
     """Apply removal requests to the stored model tables; returns the removed items.
 
-    New versions of the tables are written to the store (the latest commit of
-    a table wins; nothing is deleted). Subtype tables are written before the
-    appliance table, so a run stopped midway still finds the requested
-    appliances on its next run and finishes the same removals; a complete
-    rerun removes nothing more.
+    The tables without the removed items and the decisions on the requests are committed in one step: an
+    appliance never goes without its subtype rows. A table that holds none of the items isn't written. Requests
+    that were decided earlier are left out, so a rerun removes nothing, not even an item that has got a removed one's number since.
     """
-    from hearthgrid.plans.load import MODEL_TABLES
-    from hearthgrid.sources.store import TableStore
-
     store = TableStore(spark, store_root)
     tables = store.read_all(MODEL_TABLES)
-    removed = removed_items(forms, tables["appliance"], tables["power_generation"])
-    store.write("removed_items", removed)
-    removed = store.read("removed_items")
-    after = apply_removals(tables, removed)
-    if not removed.where(F.col("target") == "appliance").isEmpty():
-        for name in ("air_handler", "air_conditioner", "heater", "heat_pump", "water_heater", "appliance"):
-            store.write(name, after[name])
-    if not removed.where(F.col("target") == "generator").isEmpty():
-        store.write("power_generation", after["power_generation"])
+    asked = distinct_forms(_undecided(store, forms, "removal")).checkpoint()
+    removed = removed_items(asked, tables["appliance"], tables["power_generation"]).checkpoint()
+    found = asked.join(removed.withColumn("_found", F.lit(True)), ["target", "email", "number"], "left")
+    decided = found.select(F.lit("removal").alias("form"), "seq", "email", F.when(F.col("_found"), ACCEPTED).otherwise("rejected").alias("status"),
+                           F.when(F.col("_found").isNull(), "nothing to remove").alias("reason"))
+    store.append({DECISIONS: decided}, {name: rest for name, rest in apply_removals(tables, removed).items()
+                                        if name in REMOVAL_KEYS and _holds(tables[name], removed, *REMOVAL_KEYS[name])})
     return removed
+
+
+# ---------------------------------------------------------------- all forms
+
+CHANGES_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), *[
+    T.StructField(name, T.LongType()) for name in ("rows_before", "added", "removed", "rows_after")]])
+
+
+def process_submissions(spark, store_root: str, households: DataFrame, appliances: DataFrame, generators: DataFrame,
+                        removals: DataFrame) -> DataFrame:
+    """Apply all forms to the stored model tables, removals last; returns each table's rows_before, added, removed and rows_after.
+
+    The two commits (registrations, removals) each happen wholly or not at all, and forms decided by an
+    earlier run are left out: a stopped run is finished by the next, and a rerun changes no table.
+    """
+    before = TableStore(spark, store_root).commits()
+    commit_submissions(spark, store_root, households, appliances, generators)
+    grown = TableStore(spark, store_root).commits()
+    commit_removals(spark, store_root, removals)
+    after = TableStore(spark, store_root).commits()
+    return literal_rows(spark, CHANGES_SCHEMA, [(n, before[n], grown[n] - before[n], grown[n] - after[n], after[n]) for n in MODEL_TABLES])

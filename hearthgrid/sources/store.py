@@ -101,9 +101,10 @@ class TableStore:
         self._record(name, [(name, path, rows, False)])
         return rows
 
-    def append(self, tables: dict[str, DataFrame]) -> None:
-        """Add rows to several tables in one step; what the tables hold already isn't written again."""
-        self._record("append", [(name, *self._put(name, df), True) for name, df in tables.items()])
+    def append(self, tables: dict[str, DataFrame], replaced: dict[str, DataFrame] | None = None) -> None:
+        """Add rows to several tables in one step, which may also replace others; what a table holds already isn't written again."""
+        new = [(name, *self._put(name, df), False) for name, df in (replaced or {}).items()]
+        self._record("append", new + [(name, *self._put(name, df), True) for name, df in tables.items()])
 
     def branch(self, root: str) -> TableStore:
         """A new store that starts with this one's tables, read where they are; later writes to either leave the other as it is."""
