@@ -34,6 +34,9 @@ def any_null(keys: list[str]) -> Column:
     return ~_all_not_null(keys)
 
 
-def record_json(columns: list[str]) -> Column:
-    """All values of a raw row as JSON text, nulls included."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+def record_json(columns: list[str], extra: str) -> Column:
+    """All values of a raw row as JSON text, nulls included; the column `extra` is added where it isn't null."""
+    def text(names: list[str]) -> Column:
+        return F.to_json(F.struct(*[F.col(c) for c in names]), {"ignoreNullFields": "false"})
+
+    return F.when(F.col(extra).isNull(), text(columns)).otherwise(text([*columns, extra]))

@@ -5,6 +5,7 @@ Rules shared by every table:
   * a key carried by two or more different (normalised) rows is a key
     conflict, and none of its rows loads;
   * a row that breaks a rule of its table does not load;
+  * a row with text that its column's type can't hold does not load;
   * every raw row that does not load goes to the quarantine table with its
     source table, a reason and its raw values as JSON.
 
@@ -27,6 +28,7 @@ from hearthgrid.functions.text import norm_postal, split_list
 from hearthgrid.operators.keys import any_null, record_json, resolve_keys
 from hearthgrid.sources import raw as raw_src
 from hearthgrid.sources.literal import literal_rows
+from hearthgrid.sources.raw import UNREADABLE
 from hearthgrid.sources.store import TableStore
 
 MODEL_TABLES = ("postal", "manufacturer", "households", "public_utilities", "appliance", "air_handler",
@@ -58,14 +60,19 @@ def first_failure(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
+def _readable() -> tuple[Column, str]:
+    return F.col(UNREADABLE).isNull(), "unreadable value"
+
+
 def _quarantine(keyed_raw: DataFrame, raw_cols: list[str], keys: list[str], rejected: DataFrame,
                 source: str) -> DataFrame:
     """Distinct raw rows of rejected keys, plus raw rows whose key is null."""
+    keyed_raw = raw_src.with_unreadable(keyed_raw)
     missing = keyed_raw.where(any_null(keys)).select(
         F.lit(source).alias("source_table"), F.lit("missing key").alias("reason"),
-        record_json(raw_cols).alias("record"))
+        record_json(raw_cols, UNREADABLE).alias("record"))
     bad = keyed_raw.join(rejected.select(*keys, "reason"), on=keys, how="inner").select(
-        F.lit(source).alias("source_table"), "reason", record_json(raw_cols).alias("record"))
+        F.lit(source).alias("source_table"), "reason", record_json(raw_cols, UNREADABLE).alias("record"))
     return missing.unionByName(bad).distinct()
 
 
@@ -75,7 +82,7 @@ POSTAL_RAW = ["Zip", "City", "State", "Latitude", "Longitude"]
 
 
 def _postal_mapped(raw: DataFrame) -> DataFrame:
-    return raw.select(*POSTAL_RAW,
+    return raw_src.with_unreadable(raw).select(*POSTAL_RAW, UNREADABLE,
                       norm_postal(F.col("Zip")).alias("postal_code"),
                       F.regexp_replace("City", "'", '"').alias("n_city"),
                       F.col("State").alias("n_state"),
@@ -89,9 +96,10 @@ def resolve_postal_codes(raw: DataFrame) -> DataFrame:
     postal_code is Zip trimmed of white space and of leading zeros, so '00501',
     '501' and ' 00501' name one code; every ' in City becomes ".
     """
-    r = resolve_keys(_postal_mapped(raw), ["postal_code"], ["n_city", "n_state", "n_latitude", "n_longitude"])
+    r = resolve_keys(_postal_mapped(raw), ["postal_code"], ["n_city", "n_state", "n_latitude", "n_longitude", UNREADABLE])
     reason = first_failure([
         (~F.col("conflict"), "key conflict: postal code with different rows"),
+        _readable(),
         (F.col("postal_code").rlike(r"^[0-9]{1,5}$"), "postal code is not 1 to 5 digits"),
         (F.col("n_city").isNotNull() & F.col("n_state").isNotNull()
          & F.col("n_latitude").isNotNull() & F.col("n_longitude").isNotNull(), "missing field"),
@@ -134,13 +142,14 @@ HOUSEHOLD_RAW = ["email", "postal_code", "household_type", "square_footage", "he
 
 def resolve_households(raw: DataFrame, postal: DataFrame) -> DataFrame:
     """One row per email with its normalised columns and a reject `reason` (null: loads)."""
-    mapped = raw.select(*HOUSEHOLD_RAW, norm_postal(F.col("postal_code")).alias("postal_norm"))
+    mapped = raw_src.with_unreadable(raw).select(*HOUSEHOLD_RAW, UNREADABLE, norm_postal(F.col("postal_code")).alias("postal_norm"))
     r = resolve_keys(mapped, ["email"],
-                     ["postal_norm", "household_type", "square_footage", "heating", "cooling", "utilities"])
+                     ["postal_norm", "household_type", "square_footage", "heating", "cooling", "utilities", UNREADABLE])
     known = postal.select(F.col("postal_code").alias("postal_norm"), F.lit(True).alias("_known_postal"))
     r = r.join(known, "postal_norm", "left")
     reason = first_failure([
         (~F.col("conflict"), "key conflict: email with different rows"),
+        _readable(),
         (F.length("email") <= 250, "email longer than 250 characters"),
         (F.col("_known_postal"), "unknown postal code"),
         (F.col("household_type").isin(*D.HOUSEHOLD_TYPES), "unknown household type"),
@@ -200,7 +209,7 @@ APPLIANCE_KEY = ["household_email", "appliance_number"]
 def resolve_appliances(raw: DataFrame, households: DataFrame, manufacturer: DataFrame) -> DataFrame:
     """One row per (email, number) with its raw columns, role flags and a reject `reason` (null: loads)."""
     keys = APPLIANCE_KEY
-    r = resolve_keys(raw, keys, [c for c in APPLIANCE_RAW if c not in keys])
+    r = resolve_keys(raw_src.with_unreadable(raw), keys, [*(c for c in APPLIANCE_RAW if c not in keys), UNREADABLE])
     owners = households.select(F.col("email").alias("household_email"), F.lit(True).alias("_owner"))
     makers = manufacturer.select(F.col("manufacturer").alias("manufacturer_name"), F.lit(True).alias("_maker"))
     r = r.join(owners, "household_email", "left").join(makers, "manufacturer_name", "left")
@@ -214,6 +223,7 @@ def resolve_appliances(raw: DataFrame, households: DataFrame, manufacturer: Data
     water = F.col("appliance_type") == "water_heater"
     reason = first_failure([
         (~F.col("conflict"), "key conflict: appliance with different rows"),
+        _readable(),
         (F.col("_owner"), "unknown household"),
         (F.col("btu").isNotNull(), "missing btu"),
         (F.col("_maker"), "unknown manufacturer"),
@@ -299,11 +309,12 @@ GENERATOR_KEY = ["household_email", "power_number"]
 def resolve_power_generation(raw: DataFrame, households: DataFrame) -> DataFrame:
     """One row per (email, power number) with its raw columns and a reject `reason` (null: loads)."""
     keys = GENERATOR_KEY
-    r = resolve_keys(raw, keys, ["energy_source", "kilowatt_hours", "battery"])
+    r = resolve_keys(raw_src.with_unreadable(raw), keys, ["energy_source", "kilowatt_hours", "battery", UNREADABLE])
     owners = households.select(F.col("email").alias("household_email"), F.lit(True).alias("_owner"))
     r = r.join(owners, "household_email", "left")
     reason = first_failure([
         (~F.col("conflict"), "key conflict: generator with different rows"),
+        _readable(),
         (F.col("_owner"), "unknown household"),
         (F.col("kilowatt_hours").isNotNull(), "missing kilowatt hours"),
         (F.col("energy_source").isin(*D.RAW_GENERATION_TYPES), "unknown energy source"),
@@ -406,8 +417,13 @@ def _load_steps(raw: dict[str, DataFrame]) -> list[tuple[str, tuple[str, ...], o
     return steps
 
 
-def initial_load(spark: SparkSession, raw_dir: str, store_root: str, parallel: int = 4) -> DataFrame:
-    """Run the whole batch load once into a table store; returns (table_name, rows) per model table.
+def initial_load(spark: SparkSession, raw_dir: str, store_root: str) -> DataFrame:
+    """Run the whole batch load of the Parquet tables in `raw_dir` once into a table store (see `load_once`)."""
+    return load_once(spark, raw_src.read_bulk(spark, raw_dir), store_root)
+
+
+def load_once(spark: SparkSession, raw: dict[str, DataFrame], store_root: str, parallel: int = 4) -> DataFrame:
+    """Run the whole batch load of the five bulk tables once into a table store; returns (table_name, rows) per model table.
 
     Each raw table is resolved once into a staging table that keeps every
     key with its reject reason; the model tables and the quarantine are
@@ -423,7 +439,7 @@ def initial_load(spark: SparkSession, raw_dir: str, store_root: str, parallel: i
 
     store = TableStore(spark, store_root)
     done = store.commits()
-    steps = _load_steps(raw_src.read_bulk(spark, raw_dir))
+    steps = _load_steps(raw)
     pending = {name: (deps, build) for name, deps, build in steps if name not in done}
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:

@@ -65,24 +65,46 @@ def read_bulk(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, raw_dir, name) for name in BULK_TABLES}
 
 
+#: Column with the original text of values that could not be read, as JSON; null if a row has none.
+UNREADABLE = "unreadable"
+
+
 def read_delimited(spark: SparkSession, path: str, name: str, sep: str = "\t") -> DataFrame:
     """A bulk table from delimited text with a header row (TSV by default, CSV with sep=',').
 
-    Columns are matched by their header names, in any order. White space inside
-    fields is kept: trailing spaces of postal codes and e-mail addresses are part
-    of the raw values the load must judge. An integer may have a zero fraction
-    (`300.0`). Text that is no value of its column's type stops the read with an
-    error that quotes it, so no value is lost.
+    Columns are matched by their header names, in any order. White space, quotes and line breaks inside
+    quoted fields are kept: trailing spaces of postal codes and e-mail addresses are part
+    of the raw values the load must judge. A quote inside a field is doubled, and a quoted empty field
+    is empty text, not null. An integer may have a zero fraction
+    (`300.0`). Text that is no value of its column's type gives null and is kept in the
+    column `unreadable`, which makes the load reject the row. Since fields may hold line breaks, one task
+    reads a whole file: deliver large tables as many files.
     """
-    text = (spark.read.option("header", True).option("sep", sep)
+    text = (spark.read.option("header", True).option("sep", sep).option("multiLine", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
     def value(field: T.StructField) -> Column:
         if isinstance(field.dataType, T.StringType):
             return F.col(field.name)
         whole = F.regexp_replace(field.name, r"^(\s*[+-]?\d+)\.0+(\s*)$", "$1$2") if isinstance(field.dataType, T.IntegerType) else F.col(field.name)
-        read = whole.try_cast(field.dataType)
-        problem = F.concat(F.lit(f"{field.name} holds text that is no {field.dataType.simpleString()}: "), F.col(field.name))
-        return F.when(F.col(field.name).isNotNull() & read.isNull(), F.raise_error(problem).cast(field.dataType)).otherwise(read)
+        return whole.try_cast(field.dataType)
+
+    fields = SCHEMAS[name].fields
+    lost = [(f.name, F.col(f.name).isNotNull() & value(f).isNull()) for f in fields if not isinstance(f.dataType, T.StringType)]
+    problem = F.lit(None).cast("string")
+    if lost:
+        kept = F.to_json(F.struct(*[F.when(bad, F.col(c)).alias(c) for c, bad in lost]))
+        problem = F.when(F.greatest(F.lit(False), *[bad for _, bad in lost]), kept)
+    return text.select(*[value(f).alias(f.name) for f in fields], problem.alias(UNREADABLE))
+
+
+def with_unreadable(table: DataFrame) -> DataFrame:
+    """The table with the column `unreadable`, null where the source is typed."""
+    return table if UNREADABLE in table.columns else table.withColumn(UNREADABLE, F.lit(None).cast("string"))
+
 
-    return text.select(*[value(f).alias(f.name) for f in SCHEMAS[name]])
+def read_bulk_delimited(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The five bulk tables of a delivery in text form: `postal_codes.csv`, and `<name>.tsv` for the others."""
+    root = raw_dir.rstrip("/")
+    return {name: read_delimited(spark, f"{root}/{name}.csv", name, ",") if name == "postal_codes"
+            else read_delimited(spark, f"{root}/{name}.tsv", name) for name in BULK_TABLES}
