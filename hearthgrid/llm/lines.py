@@ -19,18 +19,16 @@ from pyspark.sql import functions as F
 from hearthgrid.llm.text import computed_once, row_key
 
 MIN_SITES = 5
-#: Shorter lines ("Thank you.") recur by chance and are left alone.
-MIN_CHARS = 20
 #: 2^10 registers: a relative standard error of about 3 %.
 SKETCH_BITS = 10
 NEAR = 0.1
 
 
-def _lines(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
-    """(key, doc_id, site, place, line): one row per line that is long enough; `line` is a hash of it without outer blanks."""
+def _lines(docs: DataFrame, site: str) -> DataFrame:
+    """(key, doc_id, site, place, line): one row per line that isn't blank; `line` is a hash of it without outer blanks."""
     rows = docs.select(row_key("doc_id", "text").alias("key"), F.col("doc_id").alias("doc_id"), F.col(site).alias("site"),
                        F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    return (rows.withColumn("raw", F.trim("raw")).where(F.length("raw") >= min_chars)
+    return (rows.withColumn("raw", F.trim("raw")).where(F.col("raw").rlike(r"(?U)\S"))
             .select("key", "doc_id", "site", "place", row_key("raw").alias("line")))
 
 
@@ -54,15 +52,15 @@ def _without(text: Column, places: Column) -> Column:
     return F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
-                     min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """Each row of `docs` (doc_id, text, the site column, any others) as `row`, with text, n_lines and n_removed.
 
     `text` is the text without the boilerplate lines that another document keeps; a null text
-    stays null and has no lines. Sites that are null count for none. Rows that repeat a
+    stays null and has no lines. Lines of any length count, but blank ones always stay, as they part
+    paragraphs. Sites that are null count for none. Rows that repeat a
     document get the same result each.
     """
-    lines = _lines(docs, site, min_chars)
+    lines = _lines(docs, site)
     lost = (lines.join(boilerplate(lines, min_sites), "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy("key").agg(F.collect_set("place").alias("places")))
     keyed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))

@@ -54,12 +54,19 @@ def test_shared_lines_stay_in_one_document(spark):
     got = {r["row"]["doc_id"]: r for r in lines.drop_boilerplate(frame(spark, rows)).collect()}
     assert got[1]["text"] == rows[0][1] and got[1]["n_removed"] == 0
     for k in range(2, 9):
-        assert got[k]["text"] == rows[k - 1][1].replace(f"\n {shared}", "")
+        assert got[k]["text"] == rows[k - 1][1].replace(f"\n {shared}\nok", "")
     assert (got[20]["text"], got[21]["text"], got[22]["text"], got[23]["text"]) == ("", None, "", "")
     assert [got[k]["n_lines"] for k in (1, 20, 21, 23)] == [4, 1, 0, 3]
     assert lines.drop_boilerplate(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_short_lines_go_and_blank_lines_stay(spark):
+    rows = [(k, f"Page {k}.\n\nMenu\n\t\n\u00a0\r\nLog in\r", f"site{k}") for k in range(5)]
+    got = {r["row"]["doc_id"]: r for r in lines.drop_boilerplate(frame(spark, rows)).collect()}
+    assert got[0]["text"] == rows[0][1]
+    assert [(got[k]["text"], got[k]["n_removed"]) for k in range(1, 5)] == [(f"Page {k}.\n\n\t\n\u00a0\r", 2) for k in range(1, 5)]
+
+
 @pytest.mark.parametrize("sites,removed", [(4, 0), (5, 1), (6, 1), (7, 1), (40, 1)])
 def test_threshold_of_sites_is_exact(spark, sites, removed):
     rows = [(k, "A line that several sites have in common.", f"site{k % sites}") for k in range(2 * sites)]
