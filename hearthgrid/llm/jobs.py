@@ -82,14 +82,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: places and labels of the phrases that mark a licence, all labels found, and the share of licence wording."""
+    """Per document: places and labels of the phrases that mark a licence, all labels found, the licences that only begin in it, and the share of licence wording."""
     found = licences.scan(_table(spark, folder, "documents").select("doc_id", "text"))
     phrases = F.filter("places", lambda p: p["template"] < len(licences.PHRASES))
     labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
     starts = F.transform(phrases, lambda p: p["start"])
     return found.select("row.doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
                         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-                        labels(phrases).alias("base_labels"), labels(F.col("places")).alias("labels"),
+                        labels(phrases).alias("base_labels"), labels(F.filter("places", lambda p: ~p["opening"])).alias("labels"),
+                        labels(F.filter("places", lambda p: p["opening"])).alias("openings"),
                         licences.coverage().alias("score"))
 
 

@@ -115,7 +115,8 @@ def test_bk_forest_links_what_is_near():
 
 @pytest.mark.parametrize("template,text,end", [
     ("a [b] c", "a b c", 3), ("a [b] c", "a c", 2), ("a [b] c", "a x c", None), ("a <2> c", "a c c", 3), ("a <2> c", "a x y c", 4),
-    ("a <2> c", "a x y z c", None), ("[x] a [b [c]]", "a b c d", 3), ("[x] a", "x a", 2), ("a b", "a", None)])
+    ("a <2> c", "a x y z c", None), ("[x] a [b [c]]", "a b c d", 3), ("[x] a", "x a", 2), ("a b", "a", None),
+    ("a (b|c d) e", "a b e", 3), ("a (b|c d) e", "a c d e", 4), ("a (b|c d) e", "a e", None), ("a (b|c d) e", "a b d e", None)])
 def test_templates(template, text, end):
     assert licences.Automaton(template).end(text.encode().split(), 0) == end
 
@@ -127,3 +128,24 @@ def test_licence_places(spark):
     assert [(p["label"], p["start"], p["end"]) for p in got[1]["places"]] == [("mit", 1, 5), ("mit", 5, 9)]
     assert got[1]["score"] == 8 / 9 and [got[k]["score"] for k in (2, 3, 4)] == [0, 0, 0]
     assert [(p["label"], p["start"]) for p in got[5]["places"]] == [("mit", 0)]
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_changed_licences_count_as_openings(spark):
+    json = MIT.replace("\n\nTHE", "\n\nThe Software shall be used for Good, not Evil.\n\nTHE")
+    texts = [MIT, "The MIT License\n\nCopyright (c) 2020 Some Body\n\n" + MIT, json, MIT.replace("substantial", "small"), json + MIT]
+    got = {r["row"]["doc_id"]: r["places"] for r in licences.scan(frame(spark, [(k, t, "s") for k, t in enumerate(texts)])).collect()}
+    assert [sorted({(p["label"], p["opening"]) for p in got[k]}) for k in range(5)] == [
+        [("mit", False)], [("mit", False)], [("mit", True)], [("mit", True)], [("mit", False), ("mit", True)]]
