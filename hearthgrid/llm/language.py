@@ -28,8 +28,8 @@ from hearthgrid.llm.statistics import summed
 UNKNOWN = "und"
 _START = "▁"  # marks a word's start, as in the vocabulary
 _WORD = re.compile(r"[^\W\d_]+")
-#: Longer words are scored in parts; longer pieces are not used.
-_LONGEST_WORD, _LONGEST_PIECE = 24, 8
+#: Longer words are scored in parts.
+_LONGEST_WORD = 24
 _SLOTS = 22
 _UNSEEN = 1e-9
 _PRIOR_COUNT = 100.0
@@ -39,23 +39,23 @@ MAX_KEPT_WORDS, MAX_COUNTED_WORDS = 150_000, 50_000
 
 
 class Pieces:
-    """Finds the numbers of vocabulary pieces in many words at once; 0 means no piece. Of pieces that share a slot the first stays."""
+    """Finds the numbers of vocabulary pieces in many words at once; 0 means no piece."""
 
     def __init__(self, path: str):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         texts = dict.fromkeys(model.id_to_piece(i).lower() for i in range(len(model)))
-        texts = [t for t in texts if t.removeprefix(_START).isalpha() and len(t) <= _LONGEST_PIECE]
-        self.size = len(texts) + 1
+        texts = [t for t in texts if t.removeprefix(_START).isalpha()]
+        self.size, self.longest = len(texts) + 1, max(map(len, texts))
+        self._after = np.zeros(self.size, np.int32)  # the next piece in the same slot
         self._slots, self._hashes = np.zeros(1 << _SLOTS, np.int32), np.zeros(self.size, np.uint64)
         for k, text in enumerate(texts, 1):
             h = np.zeros(1, np.uint64)
             for c in text:
                 h = self._next(h, np.array([ord(c)], np.uint64))
             slot = int(h[0] >> np.uint64(64 - _SLOTS))
-            if not self._slots[slot]:
-                self._slots[slot], self._hashes[k] = k, h[0]
+            self._after[k], self._slots[slot], self._hashes[k] = self._slots[slot], k, h[0]
         self.prior = np.where(self._hashes > 0, 1 / (np.arange(self.size) + 100.0), 0)
         self.prior /= self.prior.sum()
 
@@ -70,10 +70,16 @@ class Pieces:
         codes[np.arange(codes.shape[1]) < lengths[:, None]] = np.frombuffer((_START + _START.join(words)).encode("utf-32-le"), "<u4")
         codes = np.ascontiguousarray(codes.T)
         found, h = [], np.zeros_like(codes)
-        for n in range(1, min(_LONGEST_PIECE, len(codes)) + 1):
+        for n in range(1, min(self.longest, len(codes)) + 1):
             h = self._next(h[:len(codes) - n + 1], codes[n - 1:])
             piece = self._slots[h >> np.uint64(64 - _SLOTS)]
-            found.append(np.where(self._hashes[piece] == h, piece, 0))
+            at = np.nonzero(piece)
+            while len(at[0]):
+                other = self._hashes[piece[at]] != h[at]
+                at = tuple(a[other] for a in at)
+                piece[at] = self._after[piece[at]]
+                at = tuple(a[piece[at] > 0] for a in at)
+            found.append(piece)
         return found, lengths
 
 
@@ -82,47 +88,61 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def _shares(found: list[np.ndarray], table: np.ndarray) -> list[np.ndarray]:
-    """Probabilities of the found pieces (start, word, language); a letter that is no piece keeps a small one."""
-    out = [table[piece] for piece in found]
-    out[0] = np.where((found[0] == 0)[..., None], _UNSEEN, out[0])
-    return out
-
-
-def _forward(shares: list[np.ndarray]) -> np.ndarray:
-    """(end, word, language): summed probability of all segmentations of the letters before `end`."""
-    ends = len(shares[0]) + 1
-    sums = np.zeros((ends, *shares[0].shape[1:]))
-    sums[0] = 1
-    for end in range(1, ends):
-        for n in range(1, min(len(shares), end) + 1):
-            sums[end] += sums[end - n] * shares[n - 1][end - n]
-    return sums
+class _Lattice:
+    """The pieces found in some words. Few places hold a long piece, so only those that do are visited."""
+
+    def __init__(self, found: list[np.ndarray], table: np.ndarray):
+        self.table, self.ends = table, len(found[0]) + 1
+        self.letters = np.where((found[0] == 0)[..., None], _UNSEEN, table[found[0]])  # a letter that is no piece keeps a small share
+        self.longer = []
+        for piece in found[1:]:
+            start, word = np.nonzero(piece)
+            cuts = np.searchsorted(start, np.arange(1, len(piece)))
+            self.longer.append(list(zip(np.split(word, cuts), np.split(piece[start, word], cuts), strict=True)))
+
+    def forward(self) -> np.ndarray:
+        """(end, word, language): summed probability of all segmentations of the letters before `end`."""
+        sums = np.zeros((self.ends, *self.letters.shape[1:]))
+        sums[0] = 1
+        for end in range(1, self.ends):
+            sums[end] = sums[end - 1] * self.letters[end - 1]
+            for n, places in enumerate(self.longer[:end - 1], 2):
+                word, piece = places[end - n]
+                if len(word):
+                    sums[end, word] += sums[end - n, word] * self.table[piece]
+        return sums
+
+    def backward(self, lengths: np.ndarray) -> np.ndarray:
+        """(start, word, language): the same for the letters from `start` to each word's end."""
+        sums = np.zeros((self.ends, *self.letters.shape[1:]))
+        sums[lengths, np.arange(len(lengths))] = 1
+        for start in range(self.ends - 2, -1, -1):
+            sums[start] += self.letters[start] * sums[start + 1]
+            for n, places in enumerate(self.longer[:self.ends - 2 - start], 2):
+                word, piece = places[start]
+                if len(word):
+                    sums[start, word] += self.table[piece] * sums[start + n, word]
+        return sums
 
 
 def word_scores(words: list[str], vocabulary: Pieces, table: np.ndarray) -> np.ndarray:
     """(word, language): logarithm of each word's probability, all segmentations summed."""
     found, lengths = vocabulary.find(words)
-    return np.log(np.maximum(_forward(_shares(found, table))[lengths, np.arange(len(words))], 1e-300))
+    return np.log(np.maximum(_Lattice(found, table).forward()[lengths, np.arange(len(words))], 1e-300))
 
 
 def _expected(words: list[str], weights: np.ndarray, vocabulary: Pieces, into: np.ndarray) -> None:
     """Adds each piece's expected uses, under the prior, to the table (language, piece); weights are (word, language)."""
     found, lengths = vocabulary.find(words)
-    shares = _shares(found, vocabulary.prior[:, None])
-    forward, at = _forward(shares)[..., 0], np.arange(len(words))
-    total = forward[lengths, at]
-    backward = np.zeros_like(forward)
-    backward[lengths, at] = 1
-    for start in range(len(forward) - 2, -1, -1):
-        for n in range(1, min(len(shares), len(forward) - 1 - start) + 1):
-            backward[start] += shares[n - 1][start, :, 0] * backward[start + n]
-    for n, (piece, share) in enumerate(zip(found, shares, strict=True), 1):
-        post = forward[:len(piece)] * share[..., 0] * backward[n:n + len(piece)] / total
-        hit = (piece > 0) & (post > 1e-12)
-        word = np.broadcast_to(at, piece.shape)[hit]
+    lattice = _Lattice(found, vocabulary.prior[:, None])
+    forward, backward = lattice.forward()[..., 0], lattice.backward(lengths)[..., 0]
+    total = forward[lengths, np.arange(len(words))]
+    for n, places in enumerate(found, 1):
+        start, word = np.nonzero(places)
+        piece = places[start, word]
+        post = forward[start, word] * vocabulary.prior[piece] * backward[start + n, word] / total[word]
         for k in range(len(into)):
-            into[k] += np.bincount(piece[hit], post[hit] * weights[word, k], minlength=into.shape[1])
+            into[k] += np.bincount(piece, post * weights[word, k], minlength=into.shape[1])
 
 
 def _words(text: str | None) -> list[str]:

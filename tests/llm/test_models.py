@@ -46,13 +46,13 @@ def test_word_probability_sums_all_segmentations():
         if not word:
             return 1.0
         total = 0.0
-        for n in range(1, min(len(word), 8) + 1):
+        for n in range(1, len(word) + 1):
             piece = lookup.get(word[:n], 0)
             total += (known.prior[piece] if piece else language._UNSEEN * (n == 1)) * probability(word[n:])
         return total
 
     lookup = {}
-    for word in ("house", "xqz"):
+    for word in ("house", "xqz", "international"):
         marked = "▁" + word
         found, _ = known.find([word])
         for n, at in enumerate(found, 1):
@@ -61,6 +61,17 @@ def test_word_probability_sums_all_segmentations():
         assert np.exp(language.word_scores([word], known, table)[0]) == pytest.approx(probability(marked))
 
 
+def test_every_letter_piece_is_found():
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    texts = {model.id_to_piece(i).lower() for i in range(len(model))}
+    words = [t[1:] for t in texts if t[:1] == "▁" and t[1:].isalpha()]
+    found, lengths = language.pieces(PIECES).find(words)
+    numbers = [int(found[n - 1][0, k]) for k, n in enumerate(lengths)]
+    assert 0 not in numbers and len(set(numbers)) == len(words)
+
+
 @pytest.mark.parametrize("kind,module", [("quality", quality), ("toxic", toxicity)])
 def test_classifiers(spark, kind, module):
     rows = list(texts(kind))
