@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import decontamination, embeddings, licences, lines, packing, quality, records, simhash, toxicity
+from hearthgrid.llm import decontamination, embeddings, licences, lines, packing, quality, records, simhash, toxicity, vector_codes, warc
 from hearthgrid.llm.language import identify
 from hearthgrid.llm.text import held_out
 
@@ -97,3 +97,16 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: its links of high cosine similarity, the smallest id they reach, and whether the vector stays."""
     return embeddings.near_duplicates(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as web archives and returns what their records hold; the pages carry no capture time of their own."""
+    target = records.new_folder(spark, "archive")
+    warc.write(_table(spark, folder, "pages").select("page_id", "url", "html"), target, date="1970-01-01T00:00:00Z")
+    return warc.read(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per usable vector: its code, the error of that code and of all codes of its label, and the codebooks' digest."""
+    found = vector_codes.compress(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    return found.select("vec_id", "code", "error", "label_error", "codebooks_sha256")

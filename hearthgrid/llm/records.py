@@ -136,9 +136,9 @@ def read(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
     return _files(spark, folder).join(places, "file").select("content", "positions").mapInPandas(pick, "doc_id long, ids binary")
 
 
-def new_folder(spark: SparkSession) -> str:
+def new_folder(spark: SparkSession, kind: str = "tokens") -> str:
     """The path of a new folder in the place that the driver and all executors share."""
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return f"{shared}/tokens-{uuid4().hex}"
+    return f"{shared}/{kind}-{uuid4().hex}"
