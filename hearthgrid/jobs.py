@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ from hearthgrid.plans import quality as dq
 from hearthgrid.plans import radius as rd
 from hearthgrid.plans import water_heaters as wh
 from hearthgrid.sources import raw as raw_src
-from hearthgrid.sources.store import TableStore, shared_dir
+from hearthgrid.sources.literal import literal_rows
+from hearthgrid.sources.store import REMOVED, TableStore, shared_dir
 
 SEARCH_TEXT = "pro"
 RADIUS_ONE = 50
@@ -383,25 +384,30 @@ def _forms(spark, raw_dir, *kinds):
     return [raw_src.read_table(spark, raw_dir, f"{kind}_forms") for kind in kinds]
 
 
-def _branch(spark, raw_dir) -> str:
-    """A new version of the loaded tables to change; the loaded delivery itself stays as it is."""
-    _model(spark, raw_dir)
-    root = store_root(spark, raw_dir)
-    return TableStore(spark, root).branch(f"{root}/changed-{uuid.uuid4().hex[:12]}").root
+def _version(spark, raw_dir, root: str, kinds: tuple[str, ...], done: str, apply: Callable) -> TableStore:
+    """The version of the stored tables at `root` with some forms applied; it is named by the forms and made when first needed.
 
-
-def _registered(spark, raw_dir) -> TableStore:
-    """The version of the loaded tables in which all submitted forms are registered, made when first needed."""
-    _model(spark, raw_dir)
-    root = store_root(spark, raw_dir)
-    store = TableStore(spark, f"{root}/registered-{_state(spark, raw_dir, [f'{kind}_forms' for kind in FORMS])}")
+    `done` is a table that the version has once `apply` is through. A stopped run is finished by the next one.
+    """
+    store = TableStore(spark, f"{root}/{'-'.join(kinds)}-{_state(spark, raw_dir, [f'{kind}_forms' for kind in kinds])}")
     if not store.has("households"):
         TableStore(spark, root).branch(store.root)
-    if not TableStore(spark, store.root).has(intake.DECISIONS):
-        intake.commit_submissions(spark, store.root, *_forms(spark, raw_dir, *FORMS))
+    if not TableStore(spark, store.root).has(done):
+        apply(spark, store.root, *_forms(spark, raw_dir, *kinds))
     return TableStore(spark, store.root)
 
 
+def _registered(spark, raw_dir) -> TableStore:
+    """The loaded tables with all submitted households, appliances and generators registered."""
+    _model(spark, raw_dir)
+    return _version(spark, raw_dir, store_root(spark, raw_dir), FORMS, intake.DECISIONS, intake.commit_submissions)
+
+
+def _processed(spark, raw_dir) -> TableStore:
+    """The loaded tables with all forms applied, removals last."""
+    return _version(spark, raw_dir, _registered(spark, raw_dir).root, ("removal",), REMOVED, intake.commit_removals)
+
+
 def register_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Registers all submitted forms in a version of the stored model and returns the decision on each."""
     return _registered(spark, raw_dir).read(intake.DECISIONS)
@@ -433,20 +439,23 @@ def intake_generators(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def apply_removals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Deletes the requested items from a version of the loaded tables and returns them."""
-    return intake.commit_removals(spark, _branch(spark, raw_dir), *_forms(spark, raw_dir, "removal"))
+    _model(spark, raw_dir)
+    return _version(spark, raw_dir, store_root(spark, raw_dir), ("removal",), REMOVED, intake.commit_removals).read(REMOVED)
 
 
 def process_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Applies all forms to a version of the loaded tables; per table its rows before and after, added and removed."""
-    return intake.process_submissions(spark, _branch(spark, raw_dir), *_forms(spark, raw_dir, *FORMS, "removal"))
+    store = _processed(spark, raw_dir)
+    now, changes = store.commits(), {name: store.changes(name) for name in ld.MODEL_TABLES}
+    return literal_rows(spark, intake.CHANGES_SCHEMA, [(name, now[name] - added + removed, added, removed, now[name])
+                                                       for name, (added, removed) in changes.items()])
 
 
 def open_registrations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Submitted households that can't finish their registration once all forms are applied."""
-    root = _branch(spark, raw_dir)
-    intake.process_submissions(spark, root, *_forms(spark, raw_dir, *FORMS, "removal"))
-    homes = TableStore(spark, root).read(intake.SUBMITTED["household"]).where(F.col("status") == intake.ACCEPTED)
-    return hh.open_registrations(ld.stored_model(spark, root), homes)
+    store = _processed(spark, raw_dir)
+    homes = store.read(intake.SUBMITTED["household"]).where(F.col("status") == intake.ACCEPTED)
+    return hh.open_registrations(ld.stored_model(spark, store.root), homes)
 
 
 # ---------------------------------------------------------------- refresh

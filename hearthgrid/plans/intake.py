@@ -8,6 +8,8 @@ per micro-batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from hearthgrid.functions.text import (float_of_text, int_of_text, is_blank, is_
 from hearthgrid.operators.numbering import position_within_group
 from hearthgrid.plans.load import MODEL_TABLES, first_failure
 from hearthgrid.sources.literal import literal_rows
-from hearthgrid.sources.store import TableStore
+from hearthgrid.sources.store import REMOVAL_KEYS, TableStore
 
 ACCEPTED = "accepted"
 
@@ -221,37 +223,54 @@ SUBMITTED = {"household": "submitted_households", "appliance": "submitted_applia
 
 
 def _undecided(store: TableStore, forms: DataFrame, kind: str) -> DataFrame:
-    """The forms that no earlier run has decided, told by their seq."""
+    """The forms that no earlier run has decided, told by their seq.
+
+    Only decisions in the forms' own range of seqs are read. Seqs follow arrival, so a batch's
+    cost doesn't grow with the number of earlier ones.
+    """
     if not store.has(DECISIONS):
         return forms
-    return forms.join(store.read(DECISIONS).where(F.col("form") == kind).select("seq"), "seq", "left_anti")
+    first, last = forms.agg(F.min("seq"), F.max("seq")).first()
+    decided = store.read(DECISIONS).where((F.col("form") == kind) & F.col("seq").between(first, last))
+    return forms.join(decided.select("seq"), "seq", "left_anti")
 
 
-def commit_submissions(spark, store_root: str, households: DataFrame, appliances: DataFrame,
-                       generators: DataFrame) -> DataFrame:
+def commit_submissions(spark, store_root: str, households: DataFrame | None = None, appliances: DataFrame | None = None,
+                       generators: DataFrame | None = None) -> DataFrame:
     """Register submitted forms in the stored model tables; returns the store's decisions (form, seq, email, status, reason).
 
     Accepted rows are appended to the model tables that the reports read, together with the decisions on all
     forms, in one commit: a run stopped before it has changed nothing. A form that was decided earlier, told by
-    its seq, is left out, so a rerun adds nothing. The forms as decided are kept too (`SUBMITTED`).
+    its seq, is left out, so a rerun adds nothing. The forms as decided are kept too (`SUBMITTED`). Batches may
+    hold forms of some kinds only, as those of a stream do.
     """
     store = TableStore(spark, store_root)
     t = store.read_all(MODEL_TABLES)
-    homes = validate_households(_undecided(store, households, "household"), t["households"], t["postal"]).checkpoint()
-    known = t["households"].select("email").unionByName(homes.where(F.col("status") == ACCEPTED).select("email"))
-    items = validate_appliances(_undecided(store, appliances, "appliance"), known, t["manufacturer"]).checkpoint()
-    numbered = number_appliances(items, t["appliance"]).checkpoint()
-    sources = validate_generators(_undecided(store, generators, "generator"), known).checkpoint()
-    generation = generator_rows(sources, t["power_generation"]).checkpoint()
-    added = {"households": accepted_households(homes), "public_utilities": accepted_utilities(homes),
-             "appliance": appliance_rows(numbered), **subtype_tables(numbered), "power_generation": generation}
-    decided = [forms.select(F.lit(kind).alias("form"), "seq", "email", "status", reason.alias("reason"))
-               for kind, forms, reason in (("household", homes, F.when(F.col("status") != ACCEPTED, F.col("status"))),
-                                           ("appliance", items, F.col("reason")),
-                                           ("generator", sources, F.col("reason")))]
-    store.append({**{name: rows.to(t[name].schema) for name, rows in added.items()},
-                  SUBMITTED["household"]: homes, SUBMITTED["appliance"]: numbered, SUBMITTED["generator"]: generation,
-                  DECISIONS: decided[0].unionByName(decided[1]).unionByName(decided[2])})
+    known, added, kept, decided = t["households"].select("email"), {}, {}, []
+
+    def decide(kind: str, forms: DataFrame, reason: Column) -> None:
+        decided.append(forms.select(F.lit(kind).alias("form"), "seq", "email", "status", reason.alias("reason")))
+
+    if households is not None:
+        homes = validate_households(_undecided(store, households, "household"), t["households"], t["postal"]).checkpoint()
+        known = known.unionByName(homes.where(F.col("status") == ACCEPTED).select("email"))
+        added |= {"households": accepted_households(homes), "public_utilities": accepted_utilities(homes)}
+        kept[SUBMITTED["household"]] = homes
+        decide("household", homes, F.when(F.col("status") != ACCEPTED, F.col("status")))
+    if appliances is not None:
+        items = validate_appliances(_undecided(store, appliances, "appliance"), known, t["manufacturer"]).checkpoint()
+        numbered = number_appliances(items, t["appliance"]).checkpoint()
+        added |= {"appliance": appliance_rows(numbered), **subtype_tables(numbered)}
+        kept[SUBMITTED["appliance"]] = numbered
+        decide("appliance", items, F.col("reason"))
+    if generators is not None:
+        sources = validate_generators(_undecided(store, generators, "generator"), known).checkpoint()
+        generation = generator_rows(sources, t["power_generation"]).checkpoint()
+        added["power_generation"] = kept[SUBMITTED["generator"]] = generation
+        decide("generator", sources, F.col("reason"))
+    if decided:
+        store.append({**{name: rows.to(t[name].schema) for name, rows in added.items()}, **kept,
+                      DECISIONS: reduce(DataFrame.unionByName, decided)})
     return store.read(DECISIONS)
 
 
@@ -268,42 +287,27 @@ def removed_items(forms: DataFrame, appliance: DataFrame, power_generation: Data
     return apps.unionByName(gens).select("target", "email", F.col("number").cast("int"))
 
 
-#: Tables that lose rows by removals: the request's target and the table's name for its number.
-REMOVAL_KEYS = {**dict.fromkeys(("appliance", "air_handler", "air_conditioner", "heater", "heat_pump", "water_heater"),
-                                ("appliance", "appliance_number")),
-                "power_generation": ("generator", "power_generator_number")}
-
-
-def _named(removed: DataFrame, target: str, number: str) -> DataFrame:
-    return removed.where(F.col("target") == target).select("email", F.col("number").alias(number))
-
-
-def _holds(table: DataFrame, removed: DataFrame, target: str, number: str) -> bool:
-    return not table.join(_named(removed, target, number), ["email", number], "left_semi").isEmpty()
-
-
 def apply_removals(tables: dict[str, DataFrame], removed: DataFrame) -> dict[str, DataFrame]:
     """Tables without the removed items: appliances with all five subtype rows, and generators."""
-    return {**tables, **{name: tables[name].join(_named(removed, *key), ["email", key[1]], "left_anti")
+    named = lambda target, number: removed.where(F.col("target") == target).select("email", F.col("number").alias(number))
+    return {**tables, **{name: tables[name].join(named(*key), ["email", key[1]], "left_anti")
                          for name, key in REMOVAL_KEYS.items()}}
 
 
 def commit_removals(spark, store_root: str, forms: DataFrame) -> DataFrame:
     """Apply removal requests to the stored model tables; returns the removed items.
 
-    The tables without the removed items and the decisions on the requests are committed in one step: an
-    appliance never goes without its subtype rows. A table that holds none of the items isn't written. Requests
-    that were decided earlier are left out, so a rerun removes nothing, not even an item that has got a removed one's number since.
+    The items' marks and the decisions on the requests are committed in one step: an appliance never goes without
+    its subtype rows. No table is written again. Requests that were decided earlier are left out, so a rerun removes
+    nothing, not even an item that has got a removed one's number since.
     """
     store = TableStore(spark, store_root)
-    tables = store.read_all(MODEL_TABLES)
     asked = distinct_forms(_undecided(store, forms, "removal")).checkpoint()
-    removed = removed_items(asked, tables["appliance"], tables["power_generation"]).checkpoint()
+    removed = removed_items(asked, store.read("appliance"), store.read("power_generation")).checkpoint()
     found = asked.join(removed.withColumn("_found", F.lit(True)), ["target", "email", "number"], "left")
     decided = found.select(F.lit("removal").alias("form"), "seq", "email", F.when(F.col("_found"), ACCEPTED).otherwise("rejected").alias("status"),
                            F.when(F.col("_found").isNull(), "nothing to remove").alias("reason"))
-    store.append({DECISIONS: decided}, {name: rest for name, rest in apply_removals(tables, removed).items()
-                                        if name in REMOVAL_KEYS and _holds(tables[name], removed, *REMOVAL_KEYS[name])})
+    store.append({DECISIONS: decided}, removed)
     return removed
 
 

@@ -9,11 +9,16 @@ and one record adds them to all their tables at once. A job stopped midway and s
 again rewrites only the tables that have no record, and never duplicates
 rows. Folders of attempts that were never recorded are left in place for the
 operator to inspect; nothing is deleted.
+
+Removed appliances and generators are marked, not rewritten: the table `removed_items` names them, and
+readers leave out the rows it names. A mark holds for rows that were written before it, so a
+number that is given again later is not hidden.
 """
 
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -32,6 +37,16 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+REMOVED = "removed_items"
+REMOVED_SCHEMA = T.StructType([T.StructField("target", T.StringType()), T.StructField("email", T.StringType()),
+                               T.StructField("number", T.IntegerType())])
+#: Tables that lose rows by removals: the removed item's kind and the table's name for its number.
+REMOVAL_KEYS = {**dict.fromkeys(("appliance", "air_handler", "air_conditioner", "heater", "heat_pump", "water_heater"),
+                                ("appliance", "appliance_number")),
+                "power_generation": ("generator", "power_generator_number")}
+_WRITTEN = "_written"  # when a row was written, in nanoseconds
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints (spark.checkpoint.dir)."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -46,11 +61,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: dict[str, list[tuple[str, int]]] | None = None
+        self._known: dict[str, list[tuple[str | None, int]]] | None = None
         self._lock = threading.Lock()
 
-    def _parts(self) -> dict[str, list[tuple[str, int]]]:
-        """The folders of each committed table with their row counts."""
+    def _parts(self) -> dict[str, list[tuple[str | None, int]]]:
+        """The folders of each committed table with their row counts; removals have no folder and count below zero."""
         with self._lock:
             if self._known is None:
                 self._known = self._read_commits()
@@ -60,7 +75,7 @@ class TableStore:
         """Committed tables: name -> rows."""
         return {name: sum(rows for _, rows in parts) for name, parts in self._parts().items()}
 
-    def _read_commits(self) -> dict[str, list[tuple[str, int]]]:
+    def _read_commits(self) -> dict[str, list[tuple[str | None, int]]]:
         """The latest whole write of each table and all that was appended since."""
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits/*")
@@ -68,7 +83,7 @@ class TableStore:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}  # nothing was ever written here
-        known: dict[str, list[tuple[str, int]]] = {}
+        known: dict[str, list[tuple[str | None, int]]] = {}
         for r in log.orderBy("committed_at", "appended").collect():
             before = known.get(r["table_name"], []) if r["appended"] else []
             known[r["table_name"]] = [*before, (r["path"], r["rows"])]
@@ -82,10 +97,11 @@ class TableStore:
         attempt = uuid.uuid4().hex
         path = f"{self.root}/tables/{name}/{attempt}"
         seen = Observation(f"rows-{attempt}")
+        df = df.withColumn(_WRITTEN, F.lit(time.time_ns()))
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return path, int(seen.get["rows"])
 
-    def _record(self, label: str, entries: list[tuple[str, str, int, bool]]) -> None:
+    def _record(self, label: str, entries: list[tuple[str, str | None, int, bool]]) -> None:
         """One commit record for some (table, path, rows, appended); readers see all of them or none."""
         record = literal_rows(self.spark, _COMMIT_SCHEMA, [(*entry, None) for entry in entries])
         (record.withColumn("committed_at", F.current_timestamp()).coalesce(1)
@@ -101,10 +117,31 @@ class TableStore:
         self._record(name, [(name, path, rows, False)])
         return rows
 
-    def append(self, tables: dict[str, DataFrame], replaced: dict[str, DataFrame] | None = None) -> None:
-        """Add rows to several tables in one step, which may also replace others; what a table holds already isn't written again."""
-        new = [(name, *self._put(name, df), False) for name, df in (replaced or {}).items()]
-        self._record("append", new + [(name, *self._put(name, df), True) for name, df in tables.items()])
+    def append(self, tables: dict[str, DataFrame], removed: DataFrame | None = None) -> None:
+        """Add rows to several tables and remove items from others, in one step; what a table holds already isn't written again.
+
+        `removed` (target, email, number) names appliances, which go with their subtype rows, and generators.
+        """
+        known = self._parts()
+        new = {**tables, **({} if removed is None else {REMOVED: removed.to(REMOVED_SCHEMA)})}
+        lost = {} if removed is None else self._named_rows(removed)
+        written = [(name, *self._put(name, df), True) for name, df in new.items()]
+        self._record("append", [e for e in written if e[2] or e[0] not in known] + [(name, None, -n, True) for name, n in lost.items()])
+
+    def _named_rows(self, removed: DataFrame) -> dict[str, int]:
+        """How many rows of each table the removed items have."""
+        found = None
+        for name, (target, number) in REMOVAL_KEYS.items():
+            if self.has(name):
+                keys = removed.where(F.col("target") == target).select("email", F.col("number").alias(number))
+                rows = self.read(name).join(keys, ["email", number], "left_semi").select(F.lit(name).alias("name"))
+                found = rows if found is None else found.unionByName(rows)
+        return {} if found is None else {r["name"]: r["count"] for r in found.groupBy("name").count().collect()}
+
+    def changes(self, name: str) -> tuple[int, int]:
+        """Rows added to and removed from a table since it was written as a whole."""
+        later = [rows for _, rows in self._parts()[name][1:]]
+        return sum(n for n in later if n > 0), -sum(n for n in later if n < 0)
 
     def branch(self, root: str) -> TableStore:
         """A new store that starts with this one's tables, read where they are; later writes to either leave the other as it is."""
@@ -117,7 +154,17 @@ class TableStore:
         parts = self._parts()
         if name not in parts:
             raise KeyError(f"table {name} is not in the store at {self.root}")
-        return self.spark.read.parquet(*[path for path, _ in parts[name]])
+        table = self._rows(parts[name])
+        if name in REMOVAL_KEYS and REMOVED in parts:
+            target, number = REMOVAL_KEYS[name]
+            marks = self._rows(parts[REMOVED]).where(F.col("target") == target).select(
+                F.col("email").alias("_email"), F.col("number").alias("_number"), F.col(_WRITTEN).alias("_removed"))
+            table = table.join(marks, (F.col("email") == F.col("_email")) & (F.col(number) == F.col("_number"))
+                               & (F.col(_WRITTEN) < F.col("_removed")), "left_anti")
+        return table.drop(_WRITTEN)
+
+    def _rows(self, parts: list[tuple[str | None, int]]) -> DataFrame:
+        return self.spark.read.parquet(*[path for path, _ in parts if path])
 
     def read_all(self, names) -> dict[str, DataFrame]:
         return {n: self.read(n) for n in names}

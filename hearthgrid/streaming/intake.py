@@ -1,189 +1,37 @@
 """Streaming intake of household, appliance and generator submissions and of removal requests.
 
-Each job reads a landing folder of form files as a stream (in arrival
-order), runs the batch validation of `hearthgrid.plans.intake` on every
-micro-batch against the registered tables plus everything committed by
-earlier micro-batches, and writes its outputs exactly once (see
-`hearthgrid.streaming.state`). A seq that was already decided, delivered
-again, changes nothing. Restarting a job resumes from its checkpoint.
+Each job reads a landing folder of form files as a stream, in arrival order, and applies every micro-batch to
+the stored tables that the reports read, by the same functions as a batch run: `commit_submissions` and
+`commit_removals` of `hearthgrid.plans.intake`. A micro-batch is one commit. Spark's checkpoint says where to go on after a
+restart; a batch that was committed just before a stop comes again, and its forms, which are decided by then, change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hearthgrid.plans import intake
 from hearthgrid.sources.raw import SCHEMAS
-from hearthgrid.streaming.state import BatchOutputs
-
-STATUS_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("email", T.StringType()),
-                              T.StructField("status", T.StringType()), T.StructField("reason", T.StringType())])
-HOUSEHOLD_ROWS = T.StructType([
-    T.StructField("email", T.StringType()), T.StructField("postal_code", T.StringType()),
-    T.StructField("household_type", T.StringType()), T.StructField("square_footage", T.IntegerType()),
-    T.StructField("heating", T.IntegerType()), T.StructField("cooling", T.IntegerType()),
-    T.StructField("seq", T.LongType())])
-UTILITY_ROWS = T.StructType([T.StructField("email", T.StringType()), T.StructField("utility", T.StringType())])
-APPLIANCE_ROWS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("email", T.StringType()),
-    T.StructField("appliance_number", T.IntegerType()), T.StructField("appliance_type", T.StringType()),
-    T.StructField("manufacturer", T.StringType()), T.StructField("model_name", T.StringType()),
-    T.StructField("btu_rating", T.IntegerType())])
-SUBTYPE_ROWS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("email", T.StringType()),
-    T.StructField("appliance_number", T.IntegerType()), T.StructField("fan_rpm", T.IntegerType()),
-    T.StructField("is_air_conditioner", T.BooleanType()), T.StructField("is_heater", T.BooleanType()),
-    T.StructField("is_heat_pump", T.BooleanType()), T.StructField("eer", T.FloatType()),
-    T.StructField("seer", T.FloatType()), T.StructField("hspf", T.FloatType()),
-    T.StructField("heater_energy_source", T.StringType()), T.StructField("tank_gallons", T.FloatType()),
-    T.StructField("temperature_setting", T.IntegerType()), T.StructField("water_energy_source", T.StringType())])
-GENERATOR_ROWS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("email", T.StringType()),
-    T.StructField("power_generator_number", T.IntegerType()), T.StructField("type", T.StringType()),
-    T.StructField("monthly_kwh", T.IntegerType()), T.StructField("storage_kwh", T.IntegerType())])
-REMOVED_ROWS = T.StructType([T.StructField("target", T.StringType()), T.StructField("email", T.StringType()),
-                             T.StructField("number", T.IntegerType())])
-
-
-def _run(spark: SparkSession, landing_dir: str, table: str, root: str, stream: str, process,
-         files_per_batch: int) -> None:
-    source = (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
-    query = (source.writeStream.foreachBatch(process)
-             .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoints/{stream}")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def _undecided(batch: DataFrame, decided: DataFrame) -> DataFrame:
-    return batch.join(decided.select("seq"), "seq", "left_anti")
-
 
-def household_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    out = BatchOutputs(spark, root, "households")
-    return {"status": out.read("household_status", STATUS_SCHEMA),
-            "households": out.read("households_added", HOUSEHOLD_ROWS),
-            "utilities": out.read("utilities_added", UTILITY_ROWS)}
+#: What a micro-batch of each kind of forms does to the store at a folder.
+COMMITS: dict[str, Callable[[SparkSession, str, DataFrame], DataFrame]] = {
+    "household": lambda spark, root, batch: intake.commit_submissions(spark, root, households=batch),
+    "appliance": lambda spark, root, batch: intake.commit_submissions(spark, root, appliances=batch),
+    "generator": lambda spark, root, batch: intake.commit_submissions(spark, root, generators=batch),
+    "removal": intake.commit_removals,
+}
 
 
-def run_household_intake(spark: SparkSession, landing_dir: str, tables: dict[str, DataFrame], root: str,
-                         files_per_batch: int = 1) -> dict[str, DataFrame]:
-    """Validate household forms as they land; append statuses, accepted households and utilities."""
-    out = BatchOutputs(spark, root, "households")
+def run(spark: SparkSession, kind: str, landing_dir: str, store_root: str, files_per_batch: int = 1) -> None:
+    """Applies all waiting forms of a kind (household, appliance, generator or removal) to the stored tables, then stops.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if out.is_committed(batch_id):
-            return
-        attempt = out.new_attempt()
-        done = household_outputs(spark, root)
-        forms = _undecided(batch, done["status"]).persist()
-        known = tables["households"].select("email").unionByName(done["households"].select("email"))
-        validated = intake.validate_households(forms, known, tables["postal"]).persist()
-        out.write("household_status", validated.select("seq", "email", "status",
-                                                       F.lit(None).cast("string").alias("reason")), batch_id, attempt)
-        out.write("households_added", intake.accepted_households(validated), batch_id, attempt)
-        out.write("utilities_added", intake.accepted_utilities(validated), batch_id, attempt)
-        out.commit(batch_id, attempt)
-        validated.unpersist()
-        forms.unpersist()
-
-    _run(spark, landing_dir, "household_forms", root, "households", process, files_per_batch)
-    return household_outputs(spark, root)
-
-
-def appliance_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    out = BatchOutputs(spark, root, "appliances")
-    return {"status": out.read("appliance_status", STATUS_SCHEMA),
-            "appliances": out.read("appliances_added", APPLIANCE_ROWS),
-            "subtypes": out.read("appliance_subtypes_added", SUBTYPE_ROWS)}
-
-
-def run_appliance_intake(spark: SparkSession, landing_dir: str, tables: dict[str, DataFrame], root: str,
-                         files_per_batch: int = 1) -> dict[str, DataFrame]:
-    """Validate, number and split appliance forms as they land.
-
-    Households accepted by the household stream under the same root count as known.
+    Appliance and generator forms may name households that the household stream registered in the same store before.
     """
-    out = BatchOutputs(spark, root, "appliances")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if out.is_committed(batch_id):
-            return
-        attempt = out.new_attempt()
-        done = appliance_outputs(spark, root)
-        forms = _undecided(batch, done["status"]).persist()
-        known = tables["households"].select("email").unionByName(
-            household_outputs(spark, root)["households"].select("email"))
-        validated = intake.validate_appliances(forms, known, tables["manufacturer"]).persist()
-        existing = tables["appliance"].select("email", "appliance_number").unionByName(
-            done["appliances"].select("email", "appliance_number"))
-        numbered = intake.number_appliances(validated, existing).persist()
-        out.write("appliance_status", validated.select("seq", "email", "status", "reason"), batch_id, attempt)
-        out.write("appliances_added", intake.appliance_rows(numbered), batch_id, attempt)
-        out.write("appliance_subtypes_added", intake.appliance_subtype_rows(numbered), batch_id, attempt)
-        out.commit(batch_id, attempt)
-        for df in (numbered, validated, forms):
-            df.unpersist()
-
-    _run(spark, landing_dir, "appliance_forms", root, "appliances", process, files_per_batch)
-    return appliance_outputs(spark, root)
-
-
-def generator_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    out = BatchOutputs(spark, root, "generators")
-    return {"status": out.read("generator_status", STATUS_SCHEMA),
-            "generators": out.read("generators_added", GENERATOR_ROWS)}
-
-
-def run_generator_intake(spark: SparkSession, landing_dir: str, tables: dict[str, DataFrame], root: str,
-                         files_per_batch: int = 1) -> dict[str, DataFrame]:
-    """Validate and number generator forms as they land."""
-    out = BatchOutputs(spark, root, "generators")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if out.is_committed(batch_id):
-            return
-        attempt = out.new_attempt()
-        done = generator_outputs(spark, root)
-        forms = _undecided(batch, done["status"]).persist()
-        known = tables["households"].select("email").unionByName(
-            household_outputs(spark, root)["households"].select("email"))
-        validated = intake.validate_generators(forms, known).persist()
-        existing = tables["power_generation"].select("email", "power_generator_number").unionByName(
-            done["generators"].select("email", "power_generator_number"))
-        out.write("generator_status", validated.select("seq", "email", "status", "reason"), batch_id, attempt)
-        out.write("generators_added", intake.generator_rows(validated, existing), batch_id, attempt)
-        out.commit(batch_id, attempt)
-        validated.unpersist()
-        forms.unpersist()
-
-    _run(spark, landing_dir, "generator_forms", root, "generators", process, files_per_batch)
-    return generator_outputs(spark, root)
-
-
-def removal_outputs(spark: SparkSession, root: str) -> DataFrame:
-    return BatchOutputs(spark, root, "removals").read("removed", REMOVED_ROWS)
-
-
-def run_removals(spark: SparkSession, landing_dir: str, tables: dict[str, DataFrame], root: str,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Remove requested appliances (with their subtype rows) and generators as requests land.
-
-    The output is the set of removed items; the model tables without them
-    are `hearthgrid.plans.intake.apply_removals(tables, removed)`.
-    """
-    out = BatchOutputs(spark, root, "removals")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if out.is_committed(batch_id):
-            return
-        attempt = out.new_attempt()
-        removed = intake.removed_items(batch, tables["appliance"], tables["power_generation"])
-        fresh = removed.join(removal_outputs(spark, root), ["target", "email", "number"], "left_anti")
-        out.write("removed", fresh, batch_id, attempt)
-        out.commit(batch_id, attempt)
-
-    _run(spark, landing_dir, "removal_forms", root, "removals", process, files_per_batch)
-    return removal_outputs(spark, root)
+    forms = (spark.readStream.schema(SCHEMAS[f"{kind}_forms"]).option("maxFilesPerTrigger", files_per_batch)
+             .parquet(landing_dir))
+    query = (forms.writeStream.foreachBatch(lambda batch, _: COMMITS[kind](spark, store_root, batch) and None)
+             .option("checkpointLocation", f"{store_root.rstrip('/')}/_streams/{kind}")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()

@@ -1,87 +1,89 @@
-"""Streaming intake: equals the batch result, survives replays and restarts."""
+"""Streams change the stored tables that reports read, once, and give the same rows as a batch run."""
 
 from datetime import datetime
 
+import pytest
+
+from hearthgrid.plans import households as hh
 from hearthgrid.plans import intake
+from hearthgrid.plans import load as ld
+from hearthgrid.plans import off_grid as og
+from hearthgrid.sources.store import REMOVED, TableStore
 from hearthgrid.streaming import intake as st
-from hearthgrid.streaming.state import BatchOutputs
 from tests.helpers import raw_table, rows_of
 
+TS = datetime(2026, 1, 1)
+
+
+def home(seq, email, postal="501", size="1000", heat="70", no_heat=False):
+    return (seq, TS, email, postal, "house", size, heat, no_heat, "72", False, seq % 2 == 0, seq % 2 == 0, False, False)
+
+
+def item(seq, email, btu="1000"):
+    return (seq, TS, email, "AirHandler", "M", "", btu, "900", True, "9.5", False, None, False, *(None,) * 5)
+
+
+# Made-up forms in landing files; some are delivered again in a later file.
+HOMES = [[home(1, "n1@x.test", size="abc"), home(2, "n1@x.test"), home(3, "old@x.test")],
+         [home(4, "n1@x.test"), home(5, "n2@x.test", postal="99999"), home(7, "n2@x.test", heat="", no_heat=True)],
+         [home(2, "n1@x.test"), home(8, "n3@x.test", heat="warm")]]
+ITEMS = [[item(1, "old@x.test"), item(2, "old@x.test", btu="x")], [item(3, "old@x.test"), item(1, "old@x.test"), item(4, "n2@x.test")]]
+REMOVALS = [[(1, TS, "old@x.test", "appliance", 1), (2, TS, "old@x.test", "generator", 4)],
+            [(1, TS, "old@x.test", "appliance", 1), (3, TS, "old@x.test", "appliance", 4), (4, TS, "old@x.test", "appliance", 9)]]
+
+
+@pytest.fixture()
+def root(spark, scratch):
+    """A store with one household that has two air handlers and a generator."""
+    air = lambda n: ("old@x.test", n, "M", None, 900, "air_handler", 800, "heater,heatpump", None, 9.5, 8.5, "gas", None, None)
+    rows = {"postal_codes": [("501", "A", "S", 1.0, 1.0)], "manufacturers": [("M",)],
+            "household_records": [("old@x.test", "501", "house", 900, 70, 70, "gas")],
+            "appliance_records": [air(1), air(2)], "generator_records": [("old@x.test", 4, "solar", 300, None)]}
+    ld.load_once(spark, {name: raw_table(spark, name, some) for name, some in rows.items()}, f"{scratch}/store")
+    return f"{scratch}/store"
+
 
-def _household_form(seq, email, postal="501", size="1000", heat="70", no_heat=False):
-    ts = datetime(2026, 1, 1)
-    return (seq, ts, email, postal, "house", size, heat, no_heat, "72", False, seq % 2 == 0, True, False, False)
-
-
-def _tables(spark):
-    households = spark.createDataFrame([("old@x.test", "501", "house", 900, 70, 70)],
-                                       "email string, postal_code string, household_type string, "
-                                       "square_footage int, heating int, cooling int")
-    postal = spark.createDataFrame([("501", "A", "S", 1.0, 1.0)],
-                                   "postal_code string, city string, state string, latitude float, longitude float")
-    appliance = spark.createDataFrame([("old@x.test", 2, None, "M", 1000, "AirHandler")],
-                                      "email string, appliance_number int, model_name string, manufacturer string, "
-                                      "btu_rating int, appliance_type string")
-    manufacturer = spark.createDataFrame([("M",)], "manufacturer string")
-    return {"households": households, "postal": postal, "appliance": appliance, "manufacturer": manufacturer}
-
-
-# Made-up household submissions, landed in three files; seq 2 is delivered again in the last file.
-BATCHES = [
-    [_household_form(1, "n1@x.test", size="abc"), _household_form(2, "n1@x.test"), _household_form(3, "old@x.test")],
-    [_household_form(4, "n1@x.test"), _household_form(5, "n2@x.test", postal="99999"),
-     _household_form(6, "n2@x.test", heat="", no_heat=True)],
-    [_household_form(2, "n1@x.test"), _household_form(7, "n3@x.test", heat="warm")],
-]
-
-
-def _land(spark, folder, batches):
-    for rows in batches:
-        raw_table(spark, "household_forms", rows).coalesce(1).write.mode("append").parquet(folder)
-
-
-def test_household_stream_equals_batch_and_survives_restarts(spark, scratch):
-    tables = _tables(spark)
-    landing, root = f"{scratch}/landing", f"{scratch}/state"
-    _land(spark, landing, BATCHES[:2])
-    st.run_household_intake(spark, landing, tables, root)
-    first = rows_of(st.household_outputs(spark, root)["status"])
-    st.run_household_intake(spark, landing, tables, root)          # restart with nothing new
-    assert rows_of(st.household_outputs(spark, root)["status"]) == first
-    _land(spark, landing, BATCHES[2:])                              # a later file with a replayed seq
-    out = st.run_household_intake(spark, landing, tables, root)
-    every = raw_table(spark, "household_forms", [r for b in BATCHES for r in b])
-    batch = intake.validate_households(every, tables["households"], tables["postal"])
-    assert rows_of(out["status"].select("seq", "email", "status")) == rows_of(batch.select("seq", "email", "status"))
-    assert rows_of(out["households"]) == rows_of(intake.accepted_households(batch))
-    assert rows_of(out["utilities"]) == rows_of(intake.accepted_utilities(batch))
-    assert {r["seq"]: r["status"] for r in out["status"].collect()}[2] == "accepted"
-
-
-def test_a_rerun_batch_with_a_commit_record_writes_nothing(spark, scratch):
-    outputs = BatchOutputs(spark, f"{scratch}/state", "demo")
-    df = spark.createDataFrame([(1, "a", "accepted", None)], st.STATUS_SCHEMA)
-    attempt = outputs.new_attempt()
-    outputs.write("status", df, 0, attempt)
-    # An attempt that died before its commit record: written but never read.
-    outputs.write("status", df, 1, outputs.new_attempt())
-    outputs.commit(0, attempt)
-    assert outputs.is_committed(0) and not outputs.is_committed(1)
-    assert outputs.read("status", st.STATUS_SCHEMA).count() == 1
-
-
-def test_appliance_stream_numbers_like_the_batch(spark, scratch):
-    tables = _tables(spark)
-    landing, root = f"{scratch}/landing", f"{scratch}/state"
-    ts = datetime(2026, 1, 3)
-
-    def form(seq, email, btu="1000"):
-        return (seq, ts, email, "AirHandler", "M", "", btu, "900", False, None, False, None, False, None, None,
-                None, None, None)
-
-    files = [[form(1, "old@x.test"), form(2, "old@x.test", btu="x")], [form(3, "old@x.test"), form(1, "old@x.test")]]
+def land(spark, folder, kind, files):
     for rows in files:
-        raw_table(spark, "appliance_forms", rows).coalesce(1).write.mode("append").parquet(landing)
-    out = st.run_appliance_intake(spark, landing, tables, root)
-    assert rows_of(out["appliances"].select("seq", "appliance_number")) == [(1, 3), (3, 4)]
-    assert out["subtypes"].count() == 2
+        raw_table(spark, f"{kind}_forms", rows).coalesce(1).write.mode("append").parquet(f"{folder}/{kind}")
+    return f"{folder}/{kind}"
+
+
+def test_streamed_forms_show_in_reports_once(spark, scratch, root):
+    before = ld.stored_model(spark, root)
+    landing = land(spark, scratch, "household", HOMES[:2])
+    st.run(spark, "household", landing, root)
+    counts = TableStore(spark, root).commits()
+    st.run(spark, "household", landing, root)  # a restart with nothing new
+    assert TableStore(spark, root).commits() == counts
+    land(spark, scratch, "household", HOMES[2:])
+    st.run(spark, "household", landing, root)
+
+    store = TableStore(spark, root)
+    every = intake.validate_households(raw_table(spark, "household_forms", sum(HOMES, [])), before["households"], before["postal"])
+    assert rows_of(store.read(intake.SUBMITTED["household"]).select("seq", "email", "status")) == rows_of(every.select("seq", "email", "status"))
+    model = ld.stored_model(spark, root)
+    assert rows_of(model["households"].select("email")) == [("n1@x.test",), ("n2@x.test",), ("old@x.test",)]
+    assert rows_of(og.off_grid_households(model["households"], model["public_utilities"], model["postal"]).select("email")) == [("n2@x.test",)]
+
+    st.run(spark, "appliance", land(spark, scratch, "appliance", ITEMS), root)
+    listed = rows_of(hh.list_appliances(ld.stored_model(spark, root)).select("email", "appliance_number", "btu_rating"))
+    assert listed == [("n2@x.test", 1, 1000), ("old@x.test", 1, 900), ("old@x.test", 2, 900), ("old@x.test", 3, 1000), ("old@x.test", 4, 1000)]
+
+
+def test_streamed_removals_take_items_out_of_all_tables(spark, scratch, root):
+    st.run(spark, "appliance", land(spark, scratch, "appliance", ITEMS[:1] + [[item(3, "old@x.test")]]), root)
+    st.run(spark, "removal", land(spark, scratch, "removal", REMOVALS), root)
+    store = TableStore(spark, root)
+    assert rows_of(store.read(REMOVED)) == [("appliance", "old@x.test", 1), ("appliance", "old@x.test", 4), ("generator", "old@x.test", 4)]
+    left = {name: [r["appliance_number"] for r in store.read(name).orderBy("appliance_number").collect()]
+            for name in ("appliance", "air_handler", "air_conditioner", "heater", "heat_pump", "water_heater")}
+    assert left == {"appliance": [2, 3], "air_handler": [2, 3], "air_conditioner": [3], "heater": [2], "heat_pump": [2], "water_heater": []}
+    assert store.read("power_generation").isEmpty()
+    assert all(store.commits()[name] == store.read(name).count() for name in ld.MODEL_TABLES)
+
+    # A number that is given again belongs to the new item, and requests that come again leave it alone.
+    intake.commit_submissions(spark, root, appliances=raw_table(spark, "appliance_forms", [item(9, "old@x.test", btu="77")]))
+    assert rows_of(TableStore(spark, root).read("appliance").select("appliance_number", "btu_rating")) == [(2, 900), (3, 1000), (4, 77)]
+    intake.commit_removals(spark, root, raw_table(spark, "removal_forms", sum(REMOVALS, [])))
+    assert TableStore(spark, root).read("appliance").count() == 3
