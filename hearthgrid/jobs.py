@@ -22,14 +22,17 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthgrid.plans import export
 from hearthgrid.plans import heating_cooling as hc
 from hearthgrid.plans import households as hh
 from hearthgrid.plans import intake
 from hearthgrid.plans import load as ld
 from hearthgrid.plans import manufacturers as mf
+from hearthgrid.plans import neighbourhood as nb
 from hearthgrid.plans import off_grid as og
 from hearthgrid.plans import quality as dq
 from hearthgrid.plans import radius as rd
+from hearthgrid.plans import reload as rl
 from hearthgrid.plans import water_heaters as wh
 from hearthgrid.sources import raw as raw_src
 from hearthgrid.sources.literal import literal_rows
@@ -39,6 +42,8 @@ SEARCH_TEXT = "pro"
 RADIUS_ONE = 50
 RADIUS_ALL = 25
 RADIUS_AREAS = 10
+NEAREST = 5
+LATEST_FORMS = 100
 
 
 def store_root(spark: SparkSession, raw_dir: str) -> str:
@@ -353,6 +358,15 @@ def postal_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rd.postal_components(_model(spark, raw_dir)["postal"], RADIUS_AREAS)
 
 
+def nearest_households(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _model(spark, raw_dir).tables
+    return nb.nearest_households(t["postal"], t["households"], NEAREST)
+
+
+def compare_with_neighbours(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return nb.compare_with_neighbours(_model(spark, raw_dir).tables, RADIUS_ALL)
+
+
 # ---------------------------------------------------------------- quality
 
 def dq_pk_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -458,8 +472,24 @@ def open_registrations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return hh.open_registrations(ld.stored_model(spark, store.root), homes)
 
 
+def household_pages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The pages of the households behind the latest appliance forms, once all forms are applied."""
+    latest = _forms(spark, raw_dir, "appliance")[0].select("seq", "email").distinct().orderBy(F.desc("seq")).limit(LATEST_FORMS)
+    return hh.household_pages(ld.stored_model(spark, _processed(spark, raw_dir).root), latest)
+
+
 # ---------------------------------------------------------------- refresh
 
+def reload_delivery(spark: SparkSession, raw_dir: str, store_root: str) -> DataFrame:
+    """Brings the registry at `store_root` in line with the delivery in `raw_dir`; files that changed under the same names make a new one."""
+    return rl.reload_delivery(spark, raw_src.read_bulk(spark, raw_dir), _state(spark, raw_dir, raw_src.BULK_TABLES), store_root)
+
+
+def export_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Writes the list reports as text into a new folder beside the stored tables; returns their rows' places."""
+    return export.export_reports(_model(spark, raw_dir).tables, f"{store_root(spark, raw_dir)}/text-{uuid.uuid4().hex[:12]}", SEARCH_TEXT)
+
+
 def report_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load once into the shared store (skipped when loaded), then write every menu report as a table."""
     from hearthgrid.plans import refresh

@@ -133,6 +133,20 @@ def list_power_generation(tables: dict[str, DataFrame], emails: DataFrame | None
     return g.select("email", "power_generator_number", "type", "monthly_kwh", "storage_kwh")
 
 
+def household_pages(tables: dict[str, DataFrame], emails: DataFrame) -> DataFrame:
+    """What the registration pages of the given households list: email, section, number, type and the item's own columns.
+
+    Appliances have manufacturer and model_name, generators monthly_kwh and storage_kwh. A household without items gives no row.
+    """
+    asked = emails.select("email").distinct()
+    section = lambda name, table, number, kind: table.join(asked, "email", "left_semi").select(
+        "email", F.lit(name).alias("section"), F.col(number).alias("number"), F.col(kind).alias("type"),
+        *[F.col(c) if c in table.columns else F.lit(None).cast(t).alias(c)
+          for c, t in (("manufacturer", "string"), ("model_name", "string"), ("monthly_kwh", "int"), ("storage_kwh", "int"))])
+    return (section("appliance", tables["appliance"], "appliance_number", "appliance_type")
+            .unionByName(section("generator", tables["power_generation"], "power_generator_number", "type")))
+
+
 def distinct_states(postal: DataFrame) -> DataFrame:
     """The states of the postal table, each once (the choices of the state drill-down)."""
     return postal.select("state").distinct()

@@ -150,6 +150,13 @@ class TableStore:
                                for k, (path, rows) in enumerate(parts)])
         return new
 
+    def adopt(self, other: TableStore, also: dict[str, DataFrame]) -> None:
+        """Replace all tables by another store's, read where they are, and by some new ones, in one step; tables that neither has are emptied."""
+        parts = other._parts()
+        stale = {name: self.read(name).limit(0) for name in self._parts() if name not in parts and name not in also}
+        self._record("adopt", [(name, path, rows, k > 0) for name, some in parts.items() for k, (path, rows) in enumerate(some)]
+                     + [(name, *self._put(name, df), False) for name, df in {**also, **stale}.items()])
+
     def read(self, name: str) -> DataFrame:
         parts = self._parts()
         if name not in parts:
