@@ -22,13 +22,15 @@ MIN_SITES = 5
 #: 2^10 registers: a relative standard error of about 3 %.
 SKETCH_BITS = 10
 NEAR = 0.1
+#: All characters that Unicode calls white space; a line is told apart without those at its ends.
+BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """(key, doc_id, site, place, line): one row per line that isn't blank; `line` is a hash of it without outer blanks."""
+    """(key, doc_id, site, place, line): one row per line that isn't blank; `line` is a hash of it without outer white space."""
     rows = docs.select(row_key("doc_id", "text").alias("key"), F.col("doc_id").alias("doc_id"), F.col(site).alias("site"),
                        F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    return (rows.withColumn("raw", F.trim("raw")).where(F.col("raw").rlike(r"(?U)\S"))
+    return (rows.withColumn("raw", F.btrim("raw", F.lit(BLANKS))).where(F.col("raw") != "")
             .select("key", "doc_id", "site", "place", row_key("raw").alias("line")))
 
 

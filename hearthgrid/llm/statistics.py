@@ -10,10 +10,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.text import held_out
+from hearthgrid.llm.text import broadcast_below, held_out
 
 _CHUNK = 1 << 14
 _FAN_IN = 64
+#: Labels that may be broadcast; more of them are joined by a shuffle.
+BROADCAST_LABELS = 1_000_000
 
 
 def summed(df: DataFrame, count: Callable[[Iterator[pd.DataFrame]], np.ndarray], size: int) -> np.ndarray:
@@ -52,13 +54,14 @@ def summed(df: DataFrame, count: Callable[[Iterator[pd.DataFrame]], np.ndarray],
     return out[:size]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """(text, label) of at most `rows` labelled documents that are not held out, chosen by a hash of their ids.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int | None = None) -> DataFrame:
+    """(text, label) of the labelled documents that are not held out, or of at most `rows` of them, chosen by a hash of their ids.
 
     Documents without an id, or whose label is null, are left out; of several labels of a document one counts.
     """
     order: Column = F.xxhash64("doc_id")
     chosen = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
               .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~held_out())
-              .groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(order, "doc_id").limit(rows))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+              .groupBy("doc_id").agg(F.max("label").alias("label")))
+    chosen = F.broadcast(chosen.orderBy(order, "doc_id").limit(rows)) if rows else broadcast_below(chosen.checkpoint(), BROADCAST_LABELS)
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")

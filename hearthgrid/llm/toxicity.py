@@ -21,8 +21,8 @@ from hearthgrid.llm.statistics import labelled_sample, summed
 GRAMS = (4, 5, 6)
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
-#: Labelled documents, at most: for the log-count ratios, and of these for the regression, which runs on one machine.
-MAX_LABELLED, MAX_FITTED = 50_000, 5_000
+#: Labelled documents that the regression is fitted on, at most, since it runs on one machine.
+MAX_FITTED = 5_000
 #: Standard errors by which a log-count ratio must differ from 0.
 SIGNIFICANT = 3.0
 _AT_ONCE = 1 << 20
@@ -95,21 +95,20 @@ def _logistic(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
-def score(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = MAX_LABELLED) -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_fitted: int = MAX_FITTED) -> DataFrame:
     """Each row of `docs` (doc_id, text, any others) as `row`, with the probability that it is toxic as `score`.
 
-    `labels` (doc_id and the label, 0 or 1) teaches the classifier, which sees at most `max_labelled` of them and
-    none that is held out. Without labels every score is 0.5. A null text is scored like an empty one.
+    `labels` (doc_id and the label, 0 or 1) teaches the classifier. The log-count ratios come from all labelled documents that
+    are not held out, the weights of the regression from at most `max_fitted` of them. Without labels every score is 0.5. A null text is scored like an empty one.
     """
-    sample = labelled_sample(docs, labels, label, max_labelled)
-    ratios = log_count_ratios(sample)
+    ratios = log_count_ratios(labelled_sample(docs, labels, label))
     wanted = ratios != 0
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([_grams(t, wanted).astype("<i4").tobytes() for t in texts])
 
-    some = labelled_sample(docs, labels, label, min(max_labelled, MAX_FITTED))
+    some = labelled_sample(docs, labels, label, max_fitted)
     known = some.select(features("text").alias("x"), "label").toPandas()
     weights, intercept = fit([np.frombuffer(x, "<i4") for x in known["x"]], (known["label"] > 0).to_numpy(float), ratios) if len(known) else (ratios.astype(np.float32), 0.0)
     wanted = weights != 0

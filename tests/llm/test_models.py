@@ -102,3 +102,15 @@ def test_embedding_links_equal_brute_force(spark, shard_size):
         group = np.array([group[n].min() for n in near])
     want = {k: (int(near[k].sum()) - 1, int(group[k]), group[k] == k) for k in range(150)} | {k: (0, k, True) for k, _ in odd[:-1]} | {None: (0, None, False)}
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
+
+
+def test_toxicity_ratios_see_more_documents_than_the_regression(spark, monkeypatch):
+    # Made-up texts: every second one has a word that marks it.
+    rows = [(k, f"text {k} {'grumblefish' if k % 2 else 'sunflower'} end", k % 2) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda x, y, ratios, fit=toxicity.fit: seen.append((len(x), ratios)) or fit(x, y, ratios))
+    toxicity.score(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), max_fitted=12)
+    (fitted, ratios), learned = seen[0], docs.where("crc32(cast(doc_id AS string)) % 5 != 0")
+    assert fitted == 12
+    assert (ratios == toxicity.log_count_ratios(learned.select("text", "toxic").withColumnRenamed("toxic", "label"))).all() and ratios.any()

@@ -67,6 +67,13 @@ def test_short_lines_go_and_blank_lines_stay(spark):
     assert [(got[k]["text"], got[k]["n_removed"]) for k in range(1, 5)] == [(f"Page {k}.\n\n\t\n\u00a0\r", 2) for k in range(1, 5)]
 
 
+def test_white_space_around_a_line_makes_no_other_line(spark):
+    ends = ["", "\r", "\t", " \u00a0", "\u3000\t", "\x0b"]
+    rows = [(k, f"Text {k}\n{end}Sign up for news{end}\nEnd {k}", f"site{k}") for k, end in enumerate(ends)]
+    got = {r["row"]["doc_id"]: r["text"] for r in lines.drop_boilerplate(frame(spark, rows)).collect()}
+    assert got == {0: rows[0][1], **{k: f"Text {k}\nEnd {k}" for k in range(1, 6)}}
+
+
 @pytest.mark.parametrize("sites,removed", [(4, 0), (5, 1), (6, 1), (7, 1), (40, 1)])
 def test_threshold_of_sites_is_exact(spark, sites, removed):
     rows = [(k, "A line that several sites have in common.", f"site{k % sites}") for k in range(2 * sites)]
