@@ -22,7 +22,9 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthgrid.plans import corrections as cr
 from hearthgrid.plans import export
+from hearthgrid.plans import growth
 from hearthgrid.plans import heating_cooling as hc
 from hearthgrid.plans import households as hh
 from hearthgrid.plans import intake
@@ -465,6 +467,15 @@ def process_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
                                                        for name, (added, removed) in changes.items()])
 
 
+def registry_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Day by day what the forms add to and remove from the loaded tables, with totals."""
+    decisions, loaded = _processed(spark, raw_dir).read(intake.DECISIONS), TableStore(spark, store_root(spark, raw_dir)).commits()
+    tables = {"households": "households", "appliances": "appliance", "generators": "power_generation"}
+    kinds = (*FORMS, "removal")
+    return growth.registry_growth(dict(zip(kinds, _forms(spark, raw_dir, *kinds), strict=True)), decisions,
+                                  {what: loaded[name] for what, name in tables.items()})
+
+
 def open_registrations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Submitted households that can't finish their registration once all forms are applied."""
     store = _processed(spark, raw_dir)
@@ -485,6 +496,13 @@ def reload_delivery(spark: SparkSession, raw_dir: str, store_root: str) -> DataF
     return rl.reload_delivery(spark, raw_src.read_bulk(spark, raw_dir), _state(spark, raw_dir, raw_src.BULK_TABLES), store_root)
 
 
+def reprocess_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Corrects rejected rows where the right value is clear and loads the tables again, beside the load as delivered."""
+    _model(spark, raw_dir)
+    root = store_root(spark, raw_dir)
+    return cr.reprocess_quarantine(spark, raw_src.read_bulk(spark, raw_dir), root, f"{root}/corrected")
+
+
 def export_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Writes the list reports as text into a new folder beside the stored tables; returns their rows' places."""
     return export.export_reports(_model(spark, raw_dir).tables, f"{store_root(spark, raw_dir)}/text-{uuid.uuid4().hex[:12]}", SEARCH_TEXT)
@@ -499,6 +517,13 @@ def report_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.report_refresh(spark, ld.stored_model(spark, root), f"{root}/reports-{uuid.uuid4().hex[:12]}")
 
 
+def update_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The report figures that changed when all forms were applied to the loaded tables."""
+    from hearthgrid.plans import refresh
+
+    return refresh.update_reports(spark, store_root(spark, raw_dir), _processed(spark, raw_dir).root)
+
+
 # ---------------------------------------------------------------- listings
 
 def list_appliances(spark: SparkSession, raw_dir: str) -> DataFrame:
