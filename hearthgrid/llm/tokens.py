@@ -24,6 +24,8 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _COMMON = regex.compile(r"[\x21-\u024F][\x09-\u024F]*")
 _BYTES = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512), strict=False))
+_BLANK = chr(_BYTES[ord(" ")])
+_PACK = [struct.Struct(f"<{n}I").pack for n in range(64)]  # most words have few ids
 
 
 class Encoder:
@@ -34,6 +36,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         split = spec.get("pre_tokenizer") or {}
@@ -52,6 +55,13 @@ class Encoder:
         ids = [t.id for t in self._tokenizer.model.tokenize(text.encode().decode("latin-1").translate(_BYTES))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _word(self, word: str) -> bytes:
+        """The ids of " " + a word of letters. Of its characters in ASCII, only the blank has another sign in the vocabulary."""
+        if not word.isascii():
+            return self._part(" " + word)
+        ids = [t.id for t in self._model.tokenize(_BLANK + word)]
+        return _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else struct.pack(f"<{len(ids)}I", *ids)
+
     def _keep(self, new: set[str]) -> None:
         """Keeps the ids of " " + word.
 
@@ -64,7 +74,7 @@ class Encoder:
         for word in new:
             if word.isalpha():
                 if word not in kept:
-                    kept[word] = self._part(" " + word)
+                    kept[word] = self._word(word)
                 continue
             if word[-1:] in (".", ",") and word[:-1].isalpha():
                 first, others = word[:-1], word[-1:]
