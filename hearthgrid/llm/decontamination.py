@@ -9,8 +9,9 @@ out, and the window's words are compared with the document's.
 
 All steps are DataFrame operations. The work is three passes over the texts: one
 counts how often the corpus uses the items' words, one finds candidate places, one
-compares. Only 64-bit hashes of prefix words are broadcast, and only up to
-`BROADCAST_WORDS` of them.
+compares. Windows that several items share are searched for once; the items are attached
+to what was found. Hashes of prefix words are broadcast up to `BROADCAST_WORDS` of them, windows
+and item ids up to `BROADCAST_BYTES`; larger ones are joined by shuffling.
 """
 
 from __future__ import annotations
@@ -23,27 +24,33 @@ from hearthgrid.llm.text import broadcast_below, computed_once, row_key, words
 WINDOW = 13
 #: Hashes of this many words take some 32 MB on each executor.
 BROADCAST_WORDS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
-    """(item_id, size, window, word, offset, hash): each distinct window of an item, once for each of its words."""
-    w = items.select(F.col("item_id").alias("item_id"), words("text").alias("w")).where(F.size("w") > 0)
+    """(window, items): each distinct window with the ids, as sorted text, of the items that hold it."""
+    w = items.select(F.struct(F.col("item_id").cast("string").alias("item_id")).alias("item"), words("text").alias("w")).where(F.size("w") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("w") - (window - 1), F.lit(1)))
-    cut = w.select("item_id", F.explode(F.transform(starts, lambda s: F.slice("w", s, window))).alias("window")).distinct()
-    return (cut.select("item_id", F.size("window").alias("size"), "window", F.posexplode("window").alias("offset", "word"))
-            .withColumn("hash", F.xxhash64("word")))
+    cut = w.select("item", F.explode(F.transform(starts, lambda s: F.slice("w", s, window))).alias("window"))
+    return cut.groupBy("window").agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
-def _prefixes(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Each window of an item with its rarest word's hash and offset."""
-    cut = item_windows(items, window).checkpoint()
+def _prefixes(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """(owners, window, hash, offset): each window with its rarest word's hash and offset."""
+    cut = windows.select("owners", "window", F.posexplode("window").alias("offset", "word")).withColumn("hash", F.xxhash64("word")).checkpoint()
     known = cut.select("hash").distinct().checkpoint()
     used = (docs.select(F.explode(words("text")).alias("word")).select(F.xxhash64("word").alias("hash"))
             .join(broadcast_below(known, BROADCAST_WORDS), "hash").groupBy("hash").agg(F.count(F.lit(1)).alias("uses")))
     rarest = F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "hash", "offset")).alias("rarest")
-    return (cut.join(used, "hash", "left").groupBy("item_id", "size", "window").agg(rarest)
+    return (cut.join(used, "hash", "left").groupBy("owners", "window").agg(rarest)
             .where(F.col("rarest.uses") > 0)
-            .select("item_id", "size", "window", "rarest.hash", "rarest.offset").checkpoint())
+            .select("owners", "window", "rarest.hash", "rarest.offset").checkpoint())
+
+
+def _small(df: DataFrame, texts: Column) -> DataFrame:
+    """Marks a stored table for broadcast if its rows, which hold these texts, take at most `BROADCAST_BYTES`."""
+    size = F.octet_length(F.array_join(texts, "")) + 40 * F.size(texts) + 100
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else df
 
 
 def _covered(places: Column) -> Column:
@@ -62,22 +69,29 @@ def contained_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     An item shorter than a window is one window; an item or document without words (null,
     empty, punctuation only) matches nothing. Repeated rows each get their result.
     """
-    prefixes = _prefixes(docs, items, window)
+    windows = item_windows(items, window).withColumn("owners", row_key("items")).checkpoint()
+    owners = windows.groupBy("owners").agg(F.first("items").alias("items")).checkpoint()
+    prefixes = _prefixes(docs, windows)
     keyed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
     places = (keyed.select("key", F.posexplode(words("row.text")).alias("place", "word"))
               .select("key", "place", F.xxhash64("word").alias("hash"))
               .join(broadcast_below(prefixes.select("hash").distinct().checkpoint(), BROADCAST_WORDS), "hash"))
     start = F.col("place") - F.col("offset")
-    candidates = (places.join(prefixes, "hash").where(start >= 0)
-                  .groupBy("key").agg(F.collect_set(F.struct(start.alias("start"), "size", "item_id", "window")).alias("candidates")))
-    found = F.filter("candidates", lambda c: (c["start"] + c["size"] <= F.size("w"))
-                     & (F.slice("w", c["start"] + 1, c["size"]) == c["window"]))
-    place = lambda c: F.struct(c["start"].alias("start"), (c["start"] + c["size"]).alias("end"))
+    candidates = (places.join(_small(prefixes, F.col("window")), "hash").where(start >= 0)
+                  .groupBy("key", "owners").agg(F.collect_set(F.struct(start.alias("start"), "window")).alias("places"))
+                  .join(_small(owners, F.col("items.item_id")), "owners")
+                  .groupBy("key").agg(F.collect_list(F.struct("items", "places")).alias("candidates")))
+    occurs = lambda c: ((c["start"] + F.size(c["window"]) <= F.size("w"))
+                        & (F.slice("w", c["start"] + 1, F.size(c["window"])) == c["window"]))
+    place = lambda c: F.struct(c["start"].alias("start"), (c["start"] + F.size(c["window"])).alias("end"))
+    found = F.transform("candidates", lambda g: F.struct(g["items"].alias("items"), F.transform(F.filter(g["places"], occurs), place).alias("places")))
+    found = F.filter(found, lambda g: F.size(g["places"]) > 0)
     return (keyed.join(candidates, "key", "left")
             .select("row", words("row.text").alias("w"), "candidates")
             .select("row", F.size("w").cast("long").alias("n_words"), F.coalesce(found, F.array()).alias("found"))
-            .transform(lambda df: computed_once(df, "row", n_words=F.col("n_words"), n_hit=F.coalesce(_covered(F.transform("found", place)), F.lit(0)).cast("long"),
-                                                items=F.array_sort(F.array_distinct(F.transform("found", lambda c: c["item_id"].cast("string")))))))
+            .transform(lambda df: computed_once(df, "row", n_words=F.col("n_words"),
+                                                n_hit=F.coalesce(_covered(F.flatten("found.places")), F.lit(0)).cast("long"),
+                                                items=F.array_sort(F.array_distinct(F.flatten("found.items")["item_id"])))))
 
 
 def contaminated(n_words: str = "n_words", n_hit: str = "n_hit") -> Column:
