@@ -1,9 +1,10 @@
 """SimHash near-duplicates: documents whose 64-bit fingerprints differ in few bits.
 
 A fingerprint's bit is set if more than half of the text's word shingles have it set in
-their hash. Two fingerprints with at most r differing bits agree in at least one of r + 1
-blocks of bits, so fingerprints meet in a shard for each block's value, and every link is
-found in some shard. Each shard's fingerprints form a BK-tree, whose children are keyed
+their hash. Two fingerprints with at most r differing bits agree in at least three of r + 3
+blocks of bits. So fingerprints meet in a shard for the values of any three blocks, and every link is
+found in some shard. With r = 3, a shard's fingerprints have about 32 bits in common, which keeps
+shards small however large the corpus is. Each shard's fingerprints form a BK-tree, whose children are keyed
 by their Hamming distance to the parent; a search follows only edges within the radius
 of its own distance. Trees travel with their shard by shuffle instead of broadcast, since a
 corpus's fingerprints have no size bound.
@@ -15,6 +16,8 @@ parts that meet in pairs, so no task holds more than two parts of one.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -27,6 +30,7 @@ from hearthgrid.operators.components import connected_components
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SHARD_SIZE = 2048
+SHARED_BLOCKS = 3
 SEED = 42
 
 
@@ -89,11 +93,19 @@ def forest(values: list[int], radius: int) -> list[int]:
     return [top(i) for i in range(len(values))]
 
 
-def _shards(prints: DataFrame, blocks: int, size: int) -> DataFrame:
-    """(shard, print): each distinct fingerprint in the shard of each of its blocks, large shards as pairs of their parts."""
-    width = -(-64 // blocks)
-    value = lambda b: F.shiftrightunsigned("print", b * width).bitwiseAND((1 << width) - 1 if width < 64 else -1)
-    rows = prints.select("print", F.explode(F.array(*[F.struct(F.lit(b).alias("block"), value(b).alias("value")) for b in range(blocks)])).alias("shard"))
+def _masks(max_bits: int) -> list[int]:
+    """The bits of each choice of `SHARED_BLOCKS` blocks, as signed 64-bit integers."""
+    blocks = max_bits + SHARED_BLOCKS
+    edges = [64 * b // blocks for b in range(blocks + 1)]
+    bits = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
+    masks = [sum(chosen) for chosen in combinations(bits, SHARED_BLOCKS)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def _shards(prints: DataFrame, max_bits: int, size: int) -> DataFrame:
+    """(shard, print): each distinct fingerprint in the shard of each choice of its blocks, large shards as pairs of their parts."""
+    shards = [F.struct(F.lit(k).alias("choice"), F.col("print").bitwiseAND(F.lit(m).cast("long")).alias("value")) for k, m in enumerate(_masks(max_bits))]
+    rows = prints.select("print", F.explode(F.array(*shards)).alias("shard"))
     large = (rows.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > size)
              .select("shard", F.ceil(F.col("n") / size).cast("int").alias("parts")))
     own = F.pmod(F.xxhash64("print"), F.coalesce("parts", F.lit(1))).cast("int")
@@ -108,7 +120,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_size: int = SH
     def roots(shards: pd.Series) -> pd.Series:
         return pd.Series([np.asarray(s)[forest([x & 0xFFFFFFFFFFFFFFFF for x in s.tolist()], max_bits)] for s in shards])
 
-    met = _shards(prints, max_bits + 1, shard_size).groupBy("shard").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
+    met = _shards(prints, max_bits, shard_size).groupBy("shard").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
     return (met.select("prints", roots("prints").alias("roots")).select(F.explode(F.arrays_zip("prints", "roots")).alias("link"))
             .select(F.col("link.prints").alias("u"), F.col("link.roots").alias("v")).where("u != v"))
 
