@@ -18,6 +18,7 @@ that has only the opening of a licence is marked as such.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -200,8 +201,19 @@ class Scanner:
 
 def _only_openings(places: list[tuple[int, int, int]], labels: list[str], first: int) -> list[bool]:
     """Whether each place is one of an opening (templates from `first` on) that no other place of its label overlaps."""
-    whole = [(labels[t], a, b) for t, a, b in places if t < first]
-    return [t >= first and not any(labels[t] == label and a < end and start < b for label, start, end in whole) for t, a, b in places]
+    starts: dict[str, list[int]] = {}
+    ends: dict[str, list[int]] = {}  # the last end of all whole places of the label so far
+    for t, a, b in places:  # in order of starts
+        if t < first:
+            starts.setdefault(labels[t], []).append(a)
+            so_far = ends.setdefault(labels[t], [])
+            so_far.append(max(b, so_far[-1]) if so_far else b)
+
+    def alone(label: str, a: int, b: int) -> bool:
+        before = bisect_left(starts.get(label, []), b)
+        return not before or ends[label][before - 1] <= a
+
+    return [t >= first and alone(labels[t], a, b) for t, a, b in places]
 
 
 def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = PHRASES + TEXTS + NOTICES,
