@@ -149,7 +149,7 @@ def _searched(shards: DataFrame, adjacency: DataFrame, min_cosine: float, beam:
 
 
 def _audit(nodes: DataFrame, links: DataFrame, min_cosine: float) -> float:
-    """The share of a sample's links to all nodes that the search has found."""
+    """The share of a sample's links to all nodes that the search has found, over all links or as the mean per node, whichever is lower."""
     sample = nodes.select("node", "unit").orderBy(F.xxhash64("node")).limit(AUDIT_SAMPLE).toPandas()
     ids, units = sample["node"].to_numpy(), sample["unit"].tolist()
 
@@ -166,8 +166,9 @@ def _audit(nodes: DataFrame, links: DataFrame, min_cosine: float) -> float:
         yield pd.DataFrame({"node": ids, "there": total})
 
     there = nodes.select("node", "copies", "unit").mapInPandas(compare, "node long, there long").groupBy("node").agg(F.sum("there").alias("there"))
-    total, found = there.join(links, "node").agg(F.sum("there"), F.sum(F.least("there", "links"))).first()
-    return found / total if total else 1.0
+    both = F.least("there", "links")
+    total, found, each = there.join(links, "node").where("there > 0").agg(F.sum("there"), F.sum(both), F.avg(both / F.col("there"))).first()
+    return min(found / total, each) if total else 1.0
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, shard_size: int = SHARD_SIZE) -> DataFrame:
