@@ -13,13 +13,13 @@ and each distinct word is scored once per Python worker and round of its cache.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +27,13 @@ from hearthgrid.llm.statistics import summed
 
 UNKNOWN = "und"
 _START = "▁"  # marks a word's start, as in the vocabulary
-_WORD = re.compile(r"[^\W\d_]+")
-#: Longer words are scored in parts.
-_LONGEST_WORD = 24
+#: Many scripts write vowels and tones as marks on letters.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+_PIECE = regex.compile(r"▁?[\p{L}\p{M}]+")
+#: Letters scored at once; what comes before them is carried along, so that longer words lose no segmentation.
+_AT_ONCE = 20
+#: Letters whose pieces are counted at once when learning; pieces across the cuts of longer words are not counted.
+_LEARNED_AT_ONCE = 32
 _SLOTS = 22
 _UNSEEN = 1e-9
 _PRIOR_COUNT = 100.0
@@ -46,7 +50,7 @@ class Pieces:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         texts = dict.fromkeys(model.id_to_piece(i).lower() for i in range(len(model)))
-        texts = [t for t in texts if t.removeprefix(_START).isalpha()]
+        texts = [t for t in texts if _PIECE.fullmatch(t)]
         self.size, self.longest = len(texts) + 1, max(map(len, texts))
         self._after = np.zeros(self.size, np.int32)  # the next piece in the same slot
         self._slots, self._hashes = np.zeros(1 << _SLOTS, np.int32), np.zeros(self.size, np.uint64)
@@ -64,10 +68,10 @@ class Pieces:
         return (h + c + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
 
     def find(self, words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each piece length n from 1 the pieces at every start (start, word), and the words' lengths with the mark."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        """For each piece length n from 1 the pieces at every start (start, word), and the lengths; a mark stands where a word begins."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
         codes = np.zeros((len(words), int(lengths.max())), np.uint64)
-        codes[np.arange(codes.shape[1]) < lengths[:, None]] = np.frombuffer((_START + _START.join(words)).encode("utf-32-le"), "<u4")
+        codes[np.arange(codes.shape[1]) < lengths[:, None]] = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         codes = np.ascontiguousarray(codes.T)
         found, h = [], np.zeros_like(codes)
         for n in range(1, min(self.longest, len(codes)) + 1):
@@ -100,11 +104,12 @@ class _Lattice:
             cuts = np.searchsorted(start, np.arange(1, len(piece)))
             self.longer.append(list(zip(np.split(word, cuts), np.split(piece[start, word], cuts), strict=True)))
 
-    def forward(self) -> np.ndarray:
-        """(end, word, language): summed probability of all segmentations of the letters before `end`."""
+    def forward(self, known: np.ndarray | None = None) -> np.ndarray:
+        """(end, word, language): summed probability of all segmentations of the letters before `end`; the first ends may be known."""
         sums = np.zeros((self.ends, *self.letters.shape[1:]))
-        sums[0] = 1
-        for end in range(1, self.ends):
+        first = 1 if known is None else len(known)
+        sums[:first] = 1 if known is None else known
+        for end in range(first, self.ends):
             sums[end] = sums[end - 1] * self.letters[end - 1]
             for n, places in enumerate(self.longer[:end - 1], 2):
                 word, piece = places[end - n]
@@ -127,8 +132,18 @@ class _Lattice:
 
 def word_scores(words: list[str], vocabulary: Pieces, table: np.ndarray) -> np.ndarray:
     """(word, language): logarithm of each word's probability, all segmentations summed."""
-    found, lengths = vocabulary.find(words)
-    return np.log(np.maximum(_Lattice(found, table).forward()[lengths, np.arange(len(words))], 1e-300))
+    texts, out = [_START + w for w in words], np.zeros((len(words), table.shape[1]))
+    todo, at, known = np.arange(len(words)), 0, None
+    while len(todo):
+        back = 0 if known is None else len(known) - 1
+        found, lengths = vocabulary.find([texts[k][at - back:at + _AT_ONCE] for k in todo])
+        sums = _Lattice(found, table).forward(known)
+        last = np.maximum(sums[lengths, np.arange(len(todo))], 1e-300)
+        out[todo] += np.log(last)
+        at += _AT_ONCE
+        longer = np.array([len(texts[k]) > at for k in todo])
+        todo, known = todo[longer], sums[-vocabulary.longest:, longer] / last[longer]  # relative to the last, lest they vanish
+    return out
 
 
 def _expected(words: list[str], weights: np.ndarray, vocabulary: Pieces, into: np.ndarray) -> None:
@@ -149,12 +164,10 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _parts(words: Iterable[str]) -> Iterator[str]:
-    """The words' letters, long words in parts; other signs that count as word characters fall out."""
-    for word in words:
-        letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
-        for k in range(0, len(letters), _LONGEST_WORD):
-            yield letters[k:k + _LONGEST_WORD]
+def _parts(word: str) -> Iterator[str]:
+    """The word behind the mark of its start, long words in parts."""
+    for k in range(0, len(word) + 1, _LEARNED_AT_ONCE):
+        yield (_START + word)[k:k + _LEARNED_AT_ONCE]
 
 
 def learn(labelled: DataFrame, vocabulary: str) -> tuple[list[str], np.ndarray]:
@@ -174,7 +187,7 @@ def learn(labelled: DataFrame, vocabulary: str) -> tuple[list[str], np.ndarray]:
             parts = {k: Counter() for k in seen}
             for k, words in seen.items():
                 for word, n in words.items():
-                    for part in _parts([word]):
+                    for part in _parts(word):
                         parts[k][part] += n
             words = sorted(set().union(*parts.values()), key=len)
             for at in range(0, len(words), _BATCH):
@@ -225,7 +238,7 @@ def identify(docs: DataFrame, labelled: DataFrame, vocabulary: str) -> DataFrame
                 scores = _grown(scores, len(kept), _whole_words(new, pieces(vocabulary), table) if new else None)
                 for words in found:
                     n = sum(scores[[kept[w] for w in words[k:k + _BATCH]]].sum(0) for k in range(0, len(words), _BATCH))
-                    if not words or not np.any(n):  # no letters
+                    if not words:
                         rows.append((UNKNOWN, 0.0))
                         continue
                     best = int(np.argmax(n))
@@ -241,10 +254,9 @@ def _grown(scores: np.ndarray, size: int, new: np.ndarray | None) -> np.ndarray:
 
 
 def _whole_words(words: list[str], vocabulary: Pieces, table: np.ndarray) -> np.ndarray:
-    """(word, language) scores, those of long words' parts added up; 0 for words without a letter."""
-    parts = sorted(((p, k) for k, w in enumerate(words) for p in _parts([w])), key=lambda x: len(x[0]))
-    out = np.zeros((len(words), table.shape[1]))
-    for at in range(0, len(parts), _BATCH):
-        texts, owners = zip(*parts[at:at + _BATCH], strict=True)
-        np.add.at(out, list(owners), word_scores(list(texts), vocabulary, table))
+    """(word, language) scores, computed for words of like lengths together."""
+    order, out = sorted(range(len(words)), key=lambda k: len(words[k])), np.zeros((len(words), table.shape[1]))
+    for at in range(0, len(order), _BATCH):
+        some = order[at:at + _BATCH]
+        out[some] = word_scores([words[k] for k in some], vocabulary, table)
     return out
