@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import cache
 
 import numpy as np
 import pytest
@@ -42,23 +43,32 @@ def test_word_probability_sums_all_segmentations():
     known = language.pieces(PIECES)
     table = np.tile(known.prior[:, None], (1, 2))
 
+    @cache
     def probability(word):
         if not word:
             return 1.0
         total = 0.0
-        for n in range(1, len(word) + 1):
+        for n in range(1, min(len(word), known.longest) + 1):
             piece = lookup.get(word[:n], 0)
             total += (known.prior[piece] if piece else language._UNSEEN * (n == 1)) * probability(word[n:])
         return total
 
     lookup = {}
-    for word in ("house", "xqz", "international"):
+    words = ["house", "xqz", "donaudampfschifffahrtsgesellschaftskapitän", "हिन्दी", "ภาษาไทยเขียนติดกันโดยไม่เว้นวรรคระหว่างคำ", "international"]
+    together = language.word_scores(words, known, table)
+    for word, score in zip(words, together, strict=True):
         marked = "▁" + word
-        found, _ = known.find([word])
+        found, _ = known.find([marked])
         for n, at in enumerate(found, 1):
             for start in range(len(at)):
                 lookup[marked[start:start + n]] = int(at[start, 0])
-        assert np.exp(language.word_scores([word], known, table)[0]) == pytest.approx(probability(marked))
+        probability.cache_clear()
+        assert score == pytest.approx(np.log(probability(marked)))
+        assert language.word_scores([word], known, table)[0] == pytest.approx(score)
+
+
+def test_marks_belong_to_words():
+    assert language._words("हिन्दी भाषा, ² 12 \u0301 Ⅷ x_y") == ["हिन्दी", "भाषा", "x", "y"]
 
 
 def test_every_letter_piece_is_found():
@@ -66,7 +76,7 @@ def test_every_letter_piece_is_found():
 
     model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     texts = {model.id_to_piece(i).lower() for i in range(len(model))}
-    words = [t[1:] for t in texts if t[:1] == "▁" and t[1:].isalpha()]
+    words = [t for t in texts if t[:1] == "▁" and t[1:].isalpha()]
     found, lengths = language.pieces(PIECES).find(words)
     numbers = [int(found[n - 1][0, k]) for k, n in enumerate(lengths)]
     assert 0 not in numbers and len(set(numbers)) == len(words)

@@ -1,6 +1,7 @@
 """Decontamination, line and SimHash deduplication and licence scans against brute-force versions."""
 
 import itertools
+import random
 import re
 
 import pytest
@@ -41,6 +42,15 @@ def test_contained_windows_equal_brute_force(spark):
     assert got == sorted(want, key=str)
 
 
+def test_windows_that_items_share_are_searched_once(spark):
+    # 300 made-up items with one opening and endings of their own
+    items = spark.createDataFrame([(k, f"{SONG} ending{k}") for k in range(300)], "item_id long, text string")
+    windows = decontamination.item_windows(items, 13)
+    assert windows.count() == 3 + 300 and windows.where("size(items) = 300").count() == 3
+    row = decontamination.contained_items(frame(spark, [(1, SONG, "s")]), items).first()
+    assert (row["n_hit"], row["items"]) == (15, sorted(map(str, range(300))))
+
+
 def test_decontamination_of_empty_tables(spark):
     docs, items = frame(spark, [(1, SONG, "s")]), spark.createDataFrame([(1, SONG)], "item_id long, text string")
     assert decontamination.contained_items(docs.limit(0), items).count() == 0
@@ -108,6 +118,16 @@ def test_simhash_groups_equal_brute_force(spark, shard_size, monkeypatch):
     assert sorted([(r["doc_id"], r["print"] % 2**64, r["component_id"]) for r in got], key=str) == sorted(want, key=str)
 
 
+def test_near_fingerprints_share_bits():
+    rng = random.Random(3)
+    masks = simhash._masks(3)
+    for _ in range(2000):
+        a = rng.getrandbits(64)
+        b = a ^ sum({1 << rng.randrange(64) for _ in range(3)})
+        assert any(a & m % 2**64 == b & m % 2**64 for m in masks)
+    assert all(30 <= (m % 2**64).bit_count() <= 34 for m in masks)
+
+
 def test_one_near_duplicate_stays(spark):
     rows = [(3, "a b c d", "s"), (1, "A B c d", "s"), (1, "A B c d", "s"), (2, None, "s"), (4, "", "s"), (None, "something else", "s")]
     kept = simhash.drop_near_duplicates(frame(spark, rows))
@@ -137,6 +157,15 @@ def test_licence_places(spark):
     assert [(p["label"], p["start"]) for p in got[5]["places"]] == [("mit", 0)]
 
 
+def test_openings_equal_brute_force():
+    rng = random.Random(4)
+    for _ in range(500):
+        places = sorted(((rng.randrange(4), a := rng.randrange(30), a + rng.randint(1, 9)) for _ in range(8)), key=lambda p: p[1])
+        labels = ["mit", "isc", "mit", "isc"]
+        want = [t >= 2 and not any(u < 2 and labels[u] == labels[t] and a < end and start < b for u, start, end in places) for t, a, b in places]
+        assert licences._only_openings(places, labels, 2) == want
+
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
 (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the

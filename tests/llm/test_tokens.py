@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from io import BytesIO
 
 import numpy as np
 import pytest
@@ -36,8 +37,10 @@ def docs(spark):
 
 
 def test_token_files_round_trip(spark, docs, scratch):
-    records.write(docs, f"{scratch}/t", PATH, per_file=4)
+    records.write(docs, f"{scratch}/t", PATH, file_bytes=200)
     index = records.index(spark, f"{scratch}/t")
+    ends = index.groupBy("file").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
+    assert len(ends) > 4 and all(r["bytes"] <= 200 or r["n"] == 1 for r in ends)
     rows = sorted(index.collect(), key=lambda r: r["start"])
     want = dict(zip([r[0] for r in ROWS], reference([r[1] for r in ROWS]), strict=True))
     end = b"\0" * 4
@@ -52,12 +55,12 @@ def test_token_files_round_trip(spark, docs, scratch):
 
 
 def test_damaged_records_are_found():
-    data = bytearray(records.frame(5, b"\1\0\0\0\2\0\0\0", 2) + records.END_MARK)
-    assert records.parse(data) == (5, b"\1\0\0\0\2\0\0\0", len(data))
+    data = bytearray(records.frame(5, b"\1\0\0\0\2\0\0\0", 2))
+    assert records.parse(BytesIO(data)) == (5, b"\1\0\0\0\2\0\0\0", len(data))
     for at in range(len(data)):
         data[at] ^= 4
         with pytest.raises(ValueError):
-            records.parse(data)
+            records.parse(BytesIO(data))
         data[at] ^= 4
 
 
