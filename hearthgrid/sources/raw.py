@@ -8,6 +8,9 @@ may also be read from delimited text (CSV or TSV with a header row).
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +72,23 @@ def read_bulk(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 UNREADABLE = "unreadable"
 
 
+def _delimited_text(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """The columns of delimited files as text.
+
+    A field with a line break leaves an odd number of quotes on its first line. Files with such lines are read by one
+    task each, and so are those with lines of white space only, which Spark drops when it splits a file.
+    """
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    whole = (quotes % 2 == 1) | F.col("value").rlike(r"^[\x00-\x20]+$")
+    files = (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), whole.alias("whole"))
+             .groupBy("file").agg(F.bool_or("whole").alias("whole")).orderBy("file").collect())
+    reader = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    kinds = {kind: [unquote(f["file"]) for f in files if f["whole"] == kind] for kind in (False, True)}
+    parts = [reader.option("multiLine", kind).csv(paths) for kind, paths in kinds.items() if paths]
+    return reduce(DataFrame.unionByName, parts) if parts else reader.csv(path)
+
+
 def read_delimited(spark: SparkSession, path: str, name: str, sep: str = "\t") -> DataFrame:
     """A bulk table from delimited text with a header row (TSV by default, CSV with sep=',').
 
@@ -77,11 +97,10 @@ def read_delimited(spark: SparkSession, path: str, name: str, sep: str = "\t") -
     of the raw values the load must judge. A quote inside a field is doubled, and a quoted empty field
     is empty text, not null. An integer may have a zero fraction
     (`300.0`). Text that is no value of its column's type gives null and is kept in the
-    column `unreadable`, which makes the load reject the row. Since fields may hold line breaks, one task
-    reads a whole file: deliver large tables as many files.
+    column `unreadable`, which makes the load reject the row. Many tasks share a large file, unless
+    a field in it holds a line break.
     """
-    text = (spark.read.option("header", True).option("sep", sep).option("multiLine", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    text = _delimited_text(spark, path, sep)
 
     def value(field: T.StructField) -> Column:
         if isinstance(field.dataType, T.StringType):

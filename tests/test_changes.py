@@ -1,8 +1,11 @@
 """Loads that notice changed files, delimited files by column name, and reports with hand-written rows."""
 
 import json
+import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from hearthgrid import jobs
 from hearthgrid.plans import load as ld
 from hearthgrid.plans import manufacturers as mf
@@ -28,6 +31,23 @@ def test_delimited_columns_are_matched_by_name(spark, scratch):
     assert got == [("a@x.org", "00501 ", "house", 300, -5, 70, "gas", None), ("b@x.org", "501", "house", None, None, None, None, None)]
 
 
+def test_large_text_files_are_shared_by_many_tasks(spark, scratch):
+    # Made-up makers: one file has a line break within a name, one a name of blanks.
+    names = {"plain file.tsv": [f'Maker "{k}"' for k in range(200)], "breaks.tsv": ["Two\nlines", *(f"Firm {k}" for k in range(200))], "blank.tsv": ["  ", "X"]}
+    os.mkdir(f"{scratch}/makers")
+    for file, rows in names.items():
+        with open(f"{scratch}/makers/{file}", "w") as f:
+            f.writelines([f"{row}\n" for row in ["manufacturer_name", *('"' + r.replace('"', '""') + '"' if r.strip() else r for r in rows)]])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    try:
+        got = raw_src.read_delimited(spark, f"{scratch}/makers", "manufacturers").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r["manufacturer_name"] for r in got) == sorted(sum(names.values(), []))
+    assert len({r["task"] for r in got if r["manufacturer_name"].startswith("Maker")}) > 3
+    assert len({r["task"] for r in got if r["manufacturer_name"].startswith("Firm")}) == 1
+
+
 def test_a_text_delivery_loads_and_keeps_unreadable_values(spark, scratch):
     # Made-up delivery: values with quotes, tabs and line breaks, and numbers that can't be read.
     files = {
