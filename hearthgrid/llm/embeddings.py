@@ -1,10 +1,11 @@
 """Embedding near-duplicates: links between vectors of high cosine similarity, found on a robust-pruned flat graph.
 
 1. Equal vectors become one node. Cluster centres are fitted on a bounded sample; every node joins its nearest
-   cluster and all others nearly as near, so the shards overlap and close vectors meet.
-2. Each shard builds a robust-pruned graph of its nodes. A node's adjacency lists from all its shards are united.
-3. Every node searches its shards' graphs, from the shard's medoid and its own place, over the whole range of the
-   threshold. Links are verified in double precision and counted in one shard only.
+   cluster and the next few that are nearly as near, so the shards overlap and close vectors meet. How many
+   a node joins doesn't grow with the number of clusters, so what moves is in proportion to the vectors.
+2. The task that holds a shard builds a robust-pruned graph of its nodes.
+3. There every node of the shard searches the graph, from the shard's medoid and its own place, over the whole range of
+   the threshold. Links are verified in double precision and counted in one shard only.
 4. An audit compares a sample of nodes with all others by brute force. If too few of their links were found,
    the shards overlap more and the search is repeated with a wider beam.
 
@@ -32,6 +33,8 @@ CLUSTER_SIZE, SHARD_SIZE, MAX_CLUSTERS = 1_000, 8_000, 4_096
 #: Vectors that the centres are fitted on, at most, and nodes that the audit compares with all others.
 FIT_SAMPLE, AUDIT_SAMPLE = 20_000, 1_000
 MIN_RECALL = 0.99
+#: Clusters that a node joins at first: those whose centre's cosine is within `MARGIN` of the best, the nearest `OVERLAP` of them.
+MARGIN, OVERLAP = 0.12, 6
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -71,8 +74,8 @@ def _centres(nodes: DataFrame, count: int) -> dict[int, np.ndarray]:
     return out
 
 
-def _members(nodes: DataFrame, centres: dict[int, np.ndarray], margin: float) -> DataFrame:
-    """Adds the sorted clusters of each node: those whose centre's cosine is within the margin of the best."""
+def _members(nodes: DataFrame, centres: dict[int, np.ndarray], margin: float, overlap: int) -> DataFrame:
+    """Adds the sorted clusters of each node: the nearest `overlap` of those whose centre's cosine is within the margin of the best."""
     first = dict(zip(centres, np.cumsum([0, *[len(c) for c in centres.values()]]).tolist(), strict=False))
 
     @F.pandas_udf("array<int>")
@@ -80,7 +83,10 @@ def _members(nodes: DataFrame, centres: dict[int, np.ndarray], margin: float) ->
         out = []
         for u in units:
             cosine = centres[len(u)] @ u
-            out.append((first[len(u)] + np.flatnonzero(cosine >= cosine.max() - margin)).astype(np.int32))
+            near = np.flatnonzero(cosine >= cosine.max() - margin)
+            if len(near) > overlap:
+                near = np.sort(near[np.argpartition(-cosine[near], overlap)[:overlap]])
+            out.append((first[len(u)] + near).astype(np.int32))
         return pd.Series(out, dtype=object)
 
     return nodes.select("node", "copies", "unit", clusters("unit").alias("clusters"))
@@ -95,30 +101,14 @@ def _parts(members: DataFrame, size: int) -> DataFrame:
     return rows.withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
 
 
-def _adjacency(shards: DataFrame) -> DataFrame:
-    """(node, edges): the united adjacency lists of all shards."""
-    def build(shard: pd.DataFrame) -> pd.DataFrame:
-        ids = shard["node"].to_numpy()
-        return pd.DataFrame({"node": ids, "edges": [ids[e] for e in graph.build(np.stack(shard["unit"]))]})
-
-    lists = shards.select("cluster", "own", "node", "unit").groupBy("cluster", "own").applyInPandas(build, "node long, edges array<long>")
-    return lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-
-
-def _searched(shards: DataFrame, adjacency: DataFrame, min_cosine: float, beam: int) -> DataFrame:
+def _searched(shards: DataFrame, min_cosine: float, beam: int) -> DataFrame:
     """(node, links, root): links counted in this shard, and a node that stands for those linked with it here."""
     def find(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        indexed, asking = shard[shard["indexed"]], np.flatnonzero(shard["asks"])
+        asking = np.flatnonzero(shard["asks"])
         ids, x = shard["node"].to_numpy(), np.stack(shard["unit"])
         base = np.flatnonzero(shard["indexed"])
         if not len(base) or not len(asking):
             return pd.DataFrame({"node": ids[:0], "links": ids[:0], "root": ids[:0]})
-        order = np.argsort(ids[base])
-        known = ids[base][order]
-        edges = []
-        for e in indexed["edges"]:  # other shards' nodes fall out
-            at = np.minimum(np.searchsorted(known, e), len(known) - 1)
-            edges.append(order[at[known[at] == e]])
         lower = [[c for c in clusters if c < key[0]] for clusters in shard["clusters"]]
         column = {c: k for k, c in enumerate(sorted(set().union(*lower)))}
         shared = np.zeros((len(shard), len(column)), bool)
@@ -126,7 +116,7 @@ def _searched(shards: DataFrame, adjacency: DataFrame, min_cosine: float, beam:
             shared[k, [column[c] for c in clusters]] = True
         copies, place = shard["copies"].to_numpy(), {int(b): k for k, b in enumerate(base)}
         group, links, y = np.arange(len(shard)), [], x[base]
-        start = graph.medoid(y)
+        edges, start = graph.build(y), graph.medoid(y)
 
         for q in asking.tolist():
             entries = [start, place[q]] if q in place else [start]
@@ -143,8 +133,8 @@ def _searched(shards: DataFrame, adjacency: DataFrame, min_cosine: float, beam:
     own, other = F.col("own"), F.col("other")
     role = lambda a, b, indexed, asks: F.struct(a.alias("a"), b.alias("b"), F.lit(indexed).alias("indexed"), F.lit(asks).alias("asks"))
     roles = F.when(own == other, F.array(role(own, own, True, True))).otherwise(F.array(role(own, other, True, False), role(other, own, False, True)))
-    rows = (shards.join(adjacency, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumn("role", F.explode(roles)).select("cluster", "role.*", "node", "copies", "unit", "clusters", "edges"))
+    rows = (shards.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("role", F.explode(roles)).select("cluster", "role.*", "node", "copies", "unit", "clusters"))
     return rows.groupBy("cluster", "a", "b").applyInPandas(find, "node long, links long, root long")
 
 
@@ -181,15 +171,15 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, shard_si
     ids, nodes = _nodes(vectors)
     nodes = nodes.checkpoint()
     centres = _centres(nodes, nodes.count())
-    margin, beam, recall = 0.12, 8, 0.0
+    margin, overlap, beam, most = MARGIN, OVERLAP, 8, max(map(len, centres.values()), default=0)
     while True:
-        shards = _parts(_members(nodes, centres, margin), shard_size).checkpoint()
-        found = _searched(shards, _adjacency(shards).checkpoint(), min_cosine, beam).checkpoint()
+        shards = _parts(_members(nodes, centres, margin, overlap).checkpoint(), shard_size)
+        found = _searched(shards, min_cosine, beam).checkpoint()
         links = found.groupBy("node").agg(F.sum("links").alias("links")).checkpoint()
         recall = _audit(nodes, links, min_cosine)
-        if recall >= MIN_RECALL or margin >= 2:  # then every shard holds all nodes
+        if recall >= MIN_RECALL or (margin >= 2 and overlap >= most):  # then every shard holds all nodes
             break
-        margin, beam = 2 * margin, 2 * beam
+        margin, overlap, beam = 2 * margin, 2 * overlap, 2 * beam
     edges = found.where("node != root").select(F.col("node").alias("u"), F.col("root").alias("v"))
     groups = connected_components(nodes.select("node"), edges)
     named = nodes.select("node", "copies", "first").join(groups, "node").join(links, "node")

@@ -114,6 +114,17 @@ def test_embedding_links_equal_brute_force(spark, shard_size):
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
 
 
+def test_vectors_join_few_clusters_however_many_there_are(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    nodes = spark.createDataFrame([(k, 1, v) for k, v in enumerate(x[600:].tolist())], "node long, copies long, unit array<double>")
+    joined = [r["clusters"] for r in embeddings._members(nodes, {16: x[:600]}, 0.3, 6).orderBy("node").collect()]
+    nearest = np.argsort(-(x[600:] @ x[:600].T), axis=1)
+    assert max(map(len, joined)) == 6
+    assert all(c == sorted(near[:len(c)].tolist()) for c, near in zip(joined, nearest, strict=True))
+
+
 def test_toxicity_ratios_see_more_documents_than_the_regression(spark, monkeypatch):
     # Made-up texts: every second one has a word that marks it.
     rows = [(k, f"text {k} {'grumblefish' if k % 2 else 'sunflower'} end", k % 2) for k in range(200)]
