@@ -9,9 +9,10 @@ Exact Maximum Inner Product Search", 2019):
    bound shows that nothing behind can enter its result.
 3. A first walk finds each anchor's positives, a second one the rows of other labels in the window of scores below each positive.
 
-A sample of the rows gives each anchor a score that its positives reach at least. Candidates whose bound stays below
-what all members of a cluster need never join its list. Lists and clusters are cut into pieces of bounded size, whose
-results are merged. Vectors are whole numbers, so scores and ties are exact.
+A sample of the rows gives each anchor a score that its positives reach at least, so that walks end early. The rows are dealt
+into chunks and the anchors into groups, both of bounded size, and each chunk meets each group in one task. That task
+sorts its chunk anew for every cluster of the group: a row moves once per group, however many clusters list it.
+The chunks' results are merged. Vectors are whole numbers, so scores and ties are exact.
 """
 
 from __future__ import annotations
@@ -28,10 +29,11 @@ from hearthgrid.llm.vectors import whole_vectors
 POSITIVES, NEGATIVES = 5, 10
 #: Scores of negatives in hundredths of the positive's score.
 WINDOW = (30, 90)
-#: Mean anchors of a cluster, most clusters, most anchors and list entries that one task handles together.
-CLUSTER, MAX_CLUSTERS, MAX_ANCHORS, MAX_LIST = 64, 1_024, 512, 20_000
+#: Mean anchors of a cluster, most clusters, and about how many queries and rows one task handles together.
+CLUSTER, MAX_CLUSTERS, MAX_ANCHORS, MAX_LIST = 64, 1_024, 16_384, 50_000
 #: Anchors that the centres are fitted on, and rows that the first scores come from, at most.
 FIT_SAMPLE, SCORE_SAMPLE = 20_000, 5_000
+#: List entries and members that are compared at once.
 _STEP = 512
 
 
@@ -69,43 +71,27 @@ def _placed(anchors: DataFrame, centres: np.ndarray, sample: pd.DataFrame, posit
     @F.pandas_udf("cluster int, angle double, reach double")
     def place(vec_id: pd.Series, label: pd.Series, v: pd.Series) -> pd.DataFrame:
         x = _matrix(v)
-        angles = _angles(x, centres)
-        scores = np.where((labels == label.to_numpy()[:, None]) & (ids != vec_id.to_numpy()[:, None]), x @ known.T, -np.inf)
-        kth = np.partition(scores, -positives, axis=1)[:, -positives] if scores.shape[1] >= positives else np.full(len(x), -np.inf)
+        angles, kth = _angles(x, centres), np.full(len(x), -np.inf)
+        for at in range(0, len(x) if len(ids) >= positives else 0, _STEP):
+            some = slice(at, at + _STEP)
+            counts = (labels == label.to_numpy()[some, None]) & (ids != vec_id.to_numpy()[some, None])
+            kth[some] = np.partition(np.where(counts, x[some] @ known.T, -np.inf), -positives, axis=1)[:, -positives]
         return pd.DataFrame({"cluster": angles.argmin(1).astype(np.int32), "angle": angles.min(1), "reach": kth})
 
     return anchors.select("vec_id", "label", "v", place("vec_id", "label", "v").alias("p")).select("vec_id", "label", "v", "p.*")
 
 
-def _lists(rows: DataFrame, anchors: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
-    """(cluster, bound, vec_id, label, v): the candidates of each cluster, with their highest score for a member of length 1."""
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    need = F.when(F.col("reach") > 0, least * F.col("reach")).otherwise(F.col("reach"))
-    need = F.when(length > 0, need / length).otherwise(F.lit(float("-inf")))
-    wide = anchors.groupBy("cluster").agg(F.max("angle").alias("angle"), F.min(need).alias("need")).toPandas()  # a row per centre
-    clusters, width, needed = wide["cluster"].to_numpy(np.int32), wide["angle"].to_numpy() + 1e-7, wide["need"].to_numpy()
-
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in filter(len, batches):
-            x = _matrix(batch["v"])
-            bound = _lengths(x)[:, None] * np.cos(np.maximum(_angles(x, centres[clusters]) - width, 0)) + 1e-6
-            row, at = np.nonzero(bound >= needed - 1e-6 * (1 + np.abs(needed)))
-            yield pd.DataFrame({"cluster": clusters[at], "bound": bound[row, at], **{c: batch[c].to_numpy()[row] for c in ("vec_id", "label", "v")}})
-
-    return rows.mapInPandas(join, f"cluster int, bound double, vec_id long, label {rows.schema['label'].dataType.simpleString()}, v array<long>")
-
-
-def walk(members: pd.DataFrame, listed: pd.DataFrame, same_label: bool, most: int) -> pd.DataFrame:
+def walk(members: pd.DataFrame, listed: pd.DataFrame, same_label: bool, most: int, x: np.ndarray | None = None) -> pd.DataFrame:
     """(vec_id, target, other, score): each member's best `most` rows of a list, by score and then by smaller vec_id.
 
     Members have vec_id, target, label, v and the least and highest score that they ask for; `same_label` tells whether rows of
-    the member's own label or of others count. A member leaves the walk once the bound of all rows ahead is below
+    the member's own label or of others count. The list has each vec_id once, in ascending order, with its highest score for a
+    member of length 1 as `bound`; `x` has its vectors, if they aren't in a column v. A member leaves the walk once the bound of all rows ahead is below
     its lowest score that still counts.
     """
-    listed = listed.drop_duplicates("vec_id").sort_values("vec_id", ignore_index=True)
-    n = len(listed)
+    n, x = len(listed), _matrix(listed["v"]) if x is None else x
     order = np.argsort(-listed["bound"].to_numpy(), kind="stable")
-    bound, ids, labels, x = (a[order] for a in (listed["bound"].to_numpy(), listed["vec_id"].to_numpy(), listed["label"].to_numpy(), _matrix(listed["v"])))
+    bound, ids, labels = (listed[c].to_numpy()[order] for c in ("bound", "vec_id", "label"))
     tie = n - 1 - order  # larger for smaller ids
     y, low, high = _matrix(members["v"]), members["low"].to_numpy(float), members["high"].to_numpy(float)
     length, own, label = _lengths(y), members["vec_id"].to_numpy(), members["label"].to_numpy()
@@ -119,7 +105,7 @@ def walk(members: pd.DataFrame, listed: pd.DataFrame, same_label: bool, most: in
         if not len(active):
             break
         some = slice(at, at + _STEP)
-        score = y[active] @ x[some].T
+        score = y[active] @ x[order[some]].T
         counts = (score >= low[active, None]) & (score <= high[active, None]) & (ids[some] != own[active, None])
         counts &= (labels[some] == label[active, None]) == same_label
         keys = np.where(counts, np.rint(score).astype(np.int64) * n + tie[some], none)
@@ -129,25 +115,38 @@ def walk(members: pd.DataFrame, listed: pd.DataFrame, same_label: bool, most: in
     return pd.DataFrame({"vec_id": own[member], "target": members["target"].to_numpy()[member], "other": listed["vec_id"].to_numpy()[n - 1 - key % n], "score": key // n})
 
 
-def _best(queries: DataFrame, lists: DataFrame, same_label: bool, most: int) -> DataFrame:
-    """(vec_id, target, other, score, rank) over all lists; queries have vec_id, target, cluster, label, v, low and high."""
-    def cut(table: DataFrame, size: int, name: str) -> DataFrame:
-        return table.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
+def _dealt(queries: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The queries in groups that keep clusters together, each for every chunk of rows; and the rows in chunks, each for every group."""
+    sizes = queries.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).checkpoint()  # a row per centre
+    before = Window.orderBy("cluster").rowsBetween(Window.unboundedPreceding, -1)
+    places = sizes.withColumn("first", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    groups = -(-(sizes.agg(F.sum("size")).first()[0] or 1) // MAX_ANCHORS)
+    chunks = max(1, -(-rows.count() // MAX_LIST))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    place = F.col("first") + F.pmod(F.xxhash64("vec_id", "target"), "size")
+    asking = queries.join(F.broadcast(places), "cluster").withColumn("group", F.floor(place / MAX_ANCHORS).cast("int")).drop("first", "size")
+    return (asking.withColumn("chunk", every(chunks)),
+            rows.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int")).withColumn("group", every(groups)))
 
-    pieces = cut(queries, MAX_ANCHORS, "groups").join(cut(lists, MAX_LIST, "chunks"), "cluster").checkpoint()  # a row per centre
-    every = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
-    own = lambda c, *key: F.pmod(F.xxhash64(*key), F.col(c)).cast("int")
-    asking = queries.join(F.broadcast(pieces), "cluster").withColumn("group", own("groups", "vec_id", "target")).withColumn("chunk", every("chunks"))
-    listed = lists.join(F.broadcast(pieces), "cluster").withColumn("chunk", own("chunks", "vec_id")).withColumn("group", every("groups"))
-    keys = ["cluster", "group", "chunk"]
 
+def _best(queries: DataFrame, rows: DataFrame, centres: np.ndarray, same_label: bool, most: int) -> DataFrame:
+    """(vec_id, target, other, score, rank) over all rows; queries have vec_id, target, cluster, angle, label, v, low and high."""
     def search(members: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
-        if not len(members) or not len(some):
-            return pd.DataFrame({"vec_id": [], "target": [], "other": [], "score": []}).astype("int64")
-        return walk(members, some, same_label, most)
-
-    found = (asking.select(*keys, "vec_id", "target", "label", "v", "low", "high").groupBy(*keys)
-             .cogroup(listed.select(*keys, "bound", "vec_id", "label", "v").groupBy(*keys))
+        found = [pd.DataFrame({"vec_id": [], "target": [], "other": [], "score": []}).astype("int64")]
+        if len(members) and len(some):
+            some = some.drop_duplicates("vec_id").sort_values("vec_id", ignore_index=True)
+            x = _matrix(some["v"])
+            length, listed = _lengths(x), some[["vec_id", "label"]]
+            for cluster, together in members.groupby("cluster"):
+                angle = _angles(x, centres[[cluster]])[:, 0]
+                bound = length * np.cos(np.maximum(angle - together["angle"].max() - 1e-7, 0)) + 1e-6
+                found += [walk(together[at:at + _STEP], listed.assign(bound=bound), same_label, most, x) for at in range(0, len(together), _STEP)]
+        return pd.concat(found)
+
+    asking, listed = _dealt(queries, rows)
+    keys = ["group", "chunk"]
+    found = (asking.select(*keys, "vec_id", "target", "cluster", "angle", "label", "v", "low", "high").groupBy(*keys)
+             .cogroup(listed.select(*keys, *[F.col(c).alias(c) for c in ("vec_id", "label", "v")]).groupBy(*keys))
              .applyInPandas(search, "vec_id long, target long, other long, score long"))
     order = Window.partitionBy("vec_id", "target").orderBy(F.desc("score"), "other")  # at most `most` rows of each chunk
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
@@ -171,14 +170,13 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = POSITIVES, nega
     centres = _centres(chosen, count)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SCORE_SAMPLE).toPandas().drop_duplicates("vec_id")
     anchors = _placed(chosen, centres, sample, positives).checkpoint()
-    lists = _lists(rows, anchors, centres, min(1.0, window[0] / 100)).checkpoint()
 
     asked = anchors.withColumns({"target": F.lit(0).cast("long"), "low": F.col("reach"), "high": F.lit(float("inf"))})
-    near = _best(asked, lists, True, positives).select("vec_id", F.col("other").alias("positive_id"), F.col("score").alias("target")).checkpoint()
+    near = _best(asked, rows, centres, True, positives).select("vec_id", F.col("other").alias("positive_id"), F.col("score").alias("target")).checkpoint()
     low, high = (F.col("target") * w / 100 for w in window)  # positives of one score share their window and are one query
     asked = (near.select("vec_id", "target").distinct().where(F.col("target") >= 0).join(anchors, "vec_id")
-             .select("vec_id", "target", "cluster", "label", "v", F.ceil(low).alias("low"), F.floor(high).alias("high")))
-    hard = _best(asked.checkpoint(), lists, False, negatives)
+             .select("vec_id", "target", "cluster", "angle", "label", "v", F.ceil(low).alias("low"), F.floor(high).alias("high")))
+    hard = _best(asked.checkpoint(), rows, centres, False, negatives)
     return near.join(hard, ["vec_id", "target"]).select(
         F.col("vec_id").alias("anchor_id"), "positive_id", "rank", F.col("other").alias("negative_id"),
         F.col("target").alias("positive_score"), F.col("score").alias("negative_score"))
