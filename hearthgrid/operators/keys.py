@@ -11,12 +11,13 @@ def resolve_keys(df: DataFrame, keys: list[str], columns: list[str]) -> DataFram
 
     A key conflicts when its rows differ in any of `columns` (nulls compare
     equal). The result has the key columns, `conflict` (boolean) and the
-    columns of the key's smallest row. Only one shuffle on the key, with
-    map-side partial aggregation, so repeated and hot keys collapse before
-    they move.
+    columns of the key's smallest row. Rows move once, by the first key column
+    alone, and are sorted only after that, so large input files don't spill.
+    The result stays dealt by that column: a join with the parent table on it
+    moves no row again.
     """
     row = F.struct(*[F.col(c) for c in columns])
-    g = (df.where(_all_not_null(keys))
+    g = (df.where(_all_not_null(keys)).select(*keys, *[c for c in columns if c not in keys]).repartition(keys[0])
          .groupBy(*keys)
          .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi")))
     return g.select(*keys, (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflict"),
@@ -34,6 +35,26 @@ def any_null(keys: list[str]) -> Column:
     return ~_all_not_null(keys)
 
 
+#: Bits of the filter for keys, and bits that one bitmap of Spark's bitmap functions holds.
+FILTER_BITS, _BITMAP = 1 << 27, 1 << 15
+
+
+def with_likely_keys(df: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of `df` whose key may be in `wanted`: all that are, and few others unless `wanted` is very large.
+
+    Each wanted key sets one bit of at most 16 MB, which are broadcast. A join with a small share of a large
+    table's keys then moves that share and not the table.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    bit = F.pmod(place, F.lit(_BITMAP))
+    bitmaps = (wanted.select(F.floor(place / _BITMAP).alias("_bucket"), bit.alias("_bit"))
+               .groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), F.col("_bit") % 8)) % 2 == 1
+    return (df.withColumns({"_bucket": F.floor(place / _BITMAP), "_bit": bit}).join(F.broadcast(bitmaps), "_bucket")
+            .where(is_set).drop("_bucket", "_bit", "_bits"))
+
+
 def record_json(columns: list[str], extra: str) -> Column:
     """All values of a raw row as JSON text, nulls included; the column `extra` is added where it isn't null."""
     def text(names: list[str]) -> Column:

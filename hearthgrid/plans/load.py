@@ -9,8 +9,8 @@ Rules shared by every table:
   * every raw row that does not load goes to the quarantine table with its
     source table, a reason and its raw values as JSON.
 
-Each table is resolved with one shuffle on its key (map-side combined, so
-repeats and hot keys collapse early); references to parents are equi-joins
+Each table is resolved with one shuffle on the first column of its key, which
+also serves the join with its households; references to parents are equi-joins
 on the parent's key, and the fixed-size postal and manufacturer tables are
 small enough for Spark to broadcast on its own size check.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from hearthgrid.functions import domains as D
 from hearthgrid.functions.text import norm_postal, split_list
-from hearthgrid.operators.keys import any_null, record_json, resolve_keys
+from hearthgrid.operators.keys import any_null, record_json, resolve_keys, with_likely_keys
 from hearthgrid.sources import raw as raw_src
 from hearthgrid.sources.literal import literal_rows
 from hearthgrid.sources.raw import UNREADABLE
@@ -71,7 +71,8 @@ def _quarantine(keyed_raw: DataFrame, raw_cols: list[str], keys: list[str], reje
     missing = keyed_raw.where(any_null(keys)).select(
         F.lit(source).alias("source_table"), F.lit("missing key").alias("reason"),
         record_json(raw_cols, UNREADABLE).alias("record"))
-    bad = keyed_raw.join(rejected.select(*keys, "reason"), on=keys, how="inner").select(
+    likely = with_likely_keys(keyed_raw, rejected, keys)
+    bad = likely.join(rejected.select(*keys, "reason"), on=keys, how="inner").select(
         F.lit(source).alias("source_table"), "reason", record_json(raw_cols, UNREADABLE).alias("record"))
     return missing.unionByName(bad).distinct()
 
