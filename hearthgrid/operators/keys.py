@@ -43,16 +43,26 @@ def with_likely_keys(df: DataFrame, wanted: DataFrame, keys: list[str]) -> DataF
     """The rows of `df` whose key may be in `wanted`: all that are, and few others unless `wanted` is very large.
 
     Each wanted key sets one bit of at most 16 MB, which are broadcast. A join with a small share of a large
-    table's keys then moves that share and not the table.
+    table's keys then moves that share and not the table. Let an inner or outer join follow: Spark would put
+    a semi- or anti-join before this step, where it moves the whole table.
     """
+    return _marked(df, wanted, keys, "inner").where("_likely").drop("_likely")
+
+
+def split_by_keys(df: DataFrame, wanted: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """`with_likely_keys`, and all other rows of `df`, whose keys are surely not in `wanted`. No row moves."""
+    return with_likely_keys(df, wanted, keys), _marked(df, wanted, keys, "left").where("NOT _likely").drop("_likely")
+
+
+def _marked(df: DataFrame, wanted: DataFrame, keys: list[str], how: str) -> DataFrame:
     place = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
     bit = F.pmod(place, F.lit(_BITMAP))
     bitmaps = (wanted.select(F.floor(place / _BITMAP).alias("_bucket"), bit.alias("_bit"))
                .groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
     byte = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_set = F.floor(byte / F.pow(F.lit(2), F.col("_bit") % 8)) % 2 == 1
-    return (df.withColumns({"_bucket": F.floor(place / _BITMAP), "_bit": bit}).join(F.broadcast(bitmaps), "_bucket")
-            .where(is_set).drop("_bucket", "_bit", "_bits"))
+    return (df.withColumns({"_bucket": F.floor(place / _BITMAP), "_bit": bit}).join(F.broadcast(bitmaps), "_bucket", how)
+            .withColumn("_likely", F.coalesce(is_set, F.lit(False))).drop("_bucket", "_bit", "_bits"))
 
 
 def record_json(columns: list[str], extra: str) -> Column:

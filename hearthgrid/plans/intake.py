@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from hearthgrid.functions import domains as D
 from hearthgrid.functions.text import (float_of_text, int_of_text, is_blank, is_decimal_text, is_int_text,
                                        norm_postal, strip_ws)
+from hearthgrid.operators.keys import split_by_keys, with_likely_keys
 from hearthgrid.operators.numbering import position_within_group
 from hearthgrid.plans.load import MODEL_TABLES, first_failure
 from hearthgrid.sources.literal import literal_rows
@@ -278,13 +279,15 @@ def commit_submissions(spark, store_root: str, households: DataFrame | None = No
 
 def removed_items(forms: DataFrame, appliance: DataFrame, power_generation: DataFrame) -> DataFrame:
     """Items the removal forms name that exist: target, email, number (each once)."""
-    f = distinct_forms(forms).select("target", "email", "number").distinct()
-    apps = f.where(F.col("target") == "appliance").join(
-        appliance.select("email", F.col("appliance_number").alias("number")), ["email", "number"], "left_semi")
-    gens = f.where(F.col("target") == "generator").join(
-        power_generation.select("email", F.col("power_generator_number").alias("number")),
-        ["email", "number"], "left_semi")
-    return apps.unionByName(gens).select("target", "email", F.col("number").cast("int"))
+    f = forms.select("target", "email", F.col("number").cast("int")).distinct()
+
+    def existing(target: str, table: DataFrame, number: str) -> DataFrame:
+        asked, key = f.where(F.col("target") == target), ["email", "number"]
+        items = table.select("email", F.col(number).cast("int").alias("number"))
+        return asked.join(with_likely_keys(items, asked, key), key, "left_semi")
+
+    return (existing("appliance", appliance, "appliance_number")
+            .unionByName(existing("generator", power_generation, "power_generator_number")).select("target", "email", "number"))
 
 
 def apply_removals(tables: dict[str, DataFrame], removed: DataFrame) -> dict[str, DataFrame]:

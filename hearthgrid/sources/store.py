@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearthgrid.operators.keys import split_by_keys, with_likely_keys
 from hearthgrid.sources.literal import literal_rows
 
 _COMMIT_SCHEMA = T.StructType([
@@ -44,6 +45,8 @@ REMOVED_SCHEMA = T.StructType([T.StructField("target", T.StringType()), T.Struct
 REMOVAL_KEYS = {**dict.fromkeys(("appliance", "air_handler", "air_conditioner", "heater", "heat_pump", "water_heater"),
                                 ("appliance", "appliance_number")),
                 "power_generation": ("generator", "power_generator_number")}
+#: Spark broadcasts this many removed items; with more of them, only rows that they seem to name are moved to be compared.
+MAX_BROADCAST_ITEMS = 100_000
 _WRITTEN = "_written"  # when a row was written, in nanoseconds
 
 
@@ -124,17 +127,20 @@ class TableStore:
         """
         known = self._parts()
         new = {**tables, **({} if removed is None else {REMOVED: removed.to(REMOVED_SCHEMA)})}
-        lost = {} if removed is None else self._named_rows(removed)
         written = [(name, *self._put(name, df), True) for name, df in new.items()]
+        lost = {} if removed is None else self._named_rows(removed, written[-1][2])
         self._record("append", [e for e in written if e[2] or e[0] not in known] + [(name, None, -n, True) for name, n in lost.items()])
 
-    def _named_rows(self, removed: DataFrame) -> dict[str, int]:
-        """How many rows of each table the removed items have."""
+    def _named_rows(self, removed: DataFrame, count: int) -> dict[str, int]:
+        """How many rows of each table the `count` removed items have."""
         found = None
         for name, (target, number) in REMOVAL_KEYS.items():
             if self.has(name):
                 keys = removed.where(F.col("target") == target).select("email", F.col("number").alias(number))
-                rows = self.read(name).join(keys, ["email", number], "left_semi").select(F.lit(name).alias("name"))
+                rows = self.read(name)
+                if count > MAX_BROADCAST_ITEMS:
+                    rows = with_likely_keys(rows, keys, ["email", number])
+                rows = rows.join(keys.distinct(), ["email", number]).select(F.lit(name).alias("name"))
                 found = rows if found is None else found.unionByName(rows)
         return {} if found is None else {r["name"]: r["count"] for r in found.groupBy("name").count().collect()}
 
@@ -166,8 +172,12 @@ class TableStore:
             target, number = REMOVAL_KEYS[name]
             marks = self._rows(parts[REMOVED]).where(F.col("target") == target).select(
                 F.col("email").alias("_email"), F.col("number").alias("_number"), F.col(_WRITTEN).alias("_removed"))
-            table = table.join(marks, (F.col("email") == F.col("_email")) & (F.col(number) == F.col("_number"))
-                               & (F.col(_WRITTEN) < F.col("_removed")), "left_anti")
+            gone = (F.col("email") == F.col("_email")) & (F.col(number) == F.col("_number")) & (F.col(_WRITTEN) < F.col("_removed"))
+            if sum(rows for _, rows in parts[REMOVED]) > MAX_BROADCAST_ITEMS:
+                named, others = split_by_keys(table, marks.select(F.col("_email").alias("email"), F.col("_number").alias(number)), ["email", number])
+                table = others.unionByName(named.join(marks, gone, "left").where(F.col("_removed").isNull()).select(table.columns))
+            else:
+                table = table.join(marks, gone, "left_anti")
         return table.drop(_WRITTEN)
 
     def _rows(self, parts: list[tuple[str | None, int]]) -> DataFrame:

@@ -27,3 +27,23 @@ def close(a, b, tol=1e-9) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(a, b, rel_tol=tol, abs_tol=1e-9)
     return a == b
+
+
+def bytes_moved(df: DataFrame) -> int:
+    """Runs a plan that broadcasts nothing on its own, and adds up what its shuffles write."""
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in conf.items():
+        df.sparkSession.conf.set(key, value)
+    try:
+        run = df.select("*")._jdf.queryExecution()
+        run.toRdd().count()
+        nodes, total = [run.executedPlan()], 0
+        while nodes:
+            node = nodes.pop()
+            if node.nodeName() == "Exchange":
+                total += node.metrics().apply("dataSize").value()
+            nodes += [node.children().apply(k) for k in range(node.children().size())]
+        return total
+    finally:
+        for key in conf:
+            df.sparkSession.conf.unset(key)
