@@ -27,13 +27,15 @@ ACCEPTED = "accepted"
 
 
 def distinct_forms(forms: DataFrame) -> DataFrame:
-    """One row per seq (later deliveries of a seq are exact copies)."""
-    return forms.dropDuplicates(["seq"])
+    """One row per seq (later deliveries of a seq are exact copies). Only forms whose seq seems to recur move."""
+    recurring = forms.groupBy("seq").count().where("count > 1")
+    some, others = split_by_keys(forms, recurring, ["seq"])
+    return others.unionByName(some.dropDuplicates(["seq"]))
 
 
 def _of_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The table's rows of the batch's households. A small batch is broadcast by Spark, so the table itself doesn't move."""
-    return table.join(batch.select("email"), "email", "left_semi")
+    """The table's rows of the batch's households. The table's other rows don't move, however large the batch is."""
+    return with_likely_keys(table, batch, ["email"]).join(batch.select("email").distinct(), "email")
 
 
 # ---------------------------------------------------------------- households
@@ -90,11 +92,8 @@ def accepted_utilities(validated: DataFrame) -> DataFrame:
 
 def number_after_existing(accepted: DataFrame, existing: DataFrame, number_col: str, name: str) -> DataFrame:
     """Adds `name` = the email's largest existing `number_col` (0 if none) + rank of seq among accepted forms."""
-    top = _of_batch(existing, accepted).groupBy("email").agg(F.max(number_col).alias("_max"))
-    ranked = position_within_group(accepted, "email", "seq", "_pos")
-    return (ranked.join(top, "email", "left")
-            .withColumn(name, (F.coalesce(F.col("_max"), F.lit(0)) + F.col("_pos")).cast("int"))
-            .drop("_max", "_pos"))
+    top = _of_batch(existing.select("email", number_col), accepted).groupBy("email").agg(F.max(number_col).alias("start"))
+    return position_within_group(accepted, "email", "seq", name, start=top).withColumn(name, F.col(name).cast("int"))
 
 
 # ---------------------------------------------------------------- appliances

@@ -1,9 +1,12 @@
 """Large tables stay where they are when submitted forms and removed items are matched with them."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
+from hearthgrid.plans import intake
 from hearthgrid.sources import store as st
-from tests.helpers import bytes_moved
+from tests.helpers import bytes_moved, raw_table, rows_of
 
 
 def _items(spark, rows):
@@ -21,3 +24,20 @@ def test_rows_without_removed_items_stay_in_place(spark, scratch, monkeypatch):
     store.append({"appliance": items.limit(1)})  # a number that is given again
     assert store.read("appliance").count() == 4998
     assert bytes_moved(store.read("appliance")) < 20_000
+
+
+def test_only_recurring_forms_move(spark):
+    # Made-up removal requests; two of them were delivered again.
+    rows = [(k, datetime(2026, 1, 1), f"home{k}@x.test" * 20, "appliance", 1) for k in range(3000)] + [(None, None, "a@x.test", "appliance", 1)] * 2
+    forms = raw_table(spark, "removal_forms", [*rows, *rows[:2]])
+    assert rows_of(intake.distinct_forms(forms)) == rows_of(spark.createDataFrame(rows[:-1], forms.schema))
+    assert bytes_moved(intake.distinct_forms(forms)) < 300_000
+
+
+def test_only_the_submitting_households_are_looked_up(spark):
+    # Made-up generator forms of two households.
+    forms = raw_table(spark, "generator_forms", [(k, datetime(2026, 1, 1), f"home{k}@x.test", "solar", "300", "12") for k in (7, 9, 100_000)])
+    homes = _items(spark, 20_000).select("email")
+    checked = intake.validate_generators(forms, homes)
+    assert rows_of(checked.select("seq", "reason")) == [(100000, "unknown household"), (7, None), (9, None)]
+    assert bytes_moved(checked) < 20_000
