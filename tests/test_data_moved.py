@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from hearthgrid.plans import intake
+from hearthgrid.plans import quality as dq
 from hearthgrid.sources import store as st
 from tests.helpers import bytes_moved, raw_table, rows_of
 
@@ -41,3 +42,14 @@ def test_only_the_submitting_households_are_looked_up(spark):
     checked = intake.validate_generators(forms, homes)
     assert rows_of(checked.select("seq", "reason")) == [(100000, "unknown household"), (7, None), (9, None)]
     assert bytes_moved(checked) < 20_000
+
+
+def test_parents_unlike_any_misspelled_owner_stay_in_place(spark):
+    # Made-up addresses; one generator names an owner with two letters swapped.
+    homes = [(f"home{k}@mail{k % 7}.test", "501", "house", 900, 60, 70, None) for k in range(2000)]
+    raw = {name: raw_table(spark, name, rows) for name, rows in {
+        "postal_codes": [("501", "A", "B", 1.0, 2.0)], "manufacturers": [("Acme",)], "household_records": homes, "appliance_records": [],
+        "generator_records": [("hoem1234@mail2.test", 1, "solar", 300, 12)]}.items()}
+    found = dq.dq_fk_misspellings(raw)
+    assert rows_of(found.select("value", "suggestion")) == [("hoem1234@mail2.test", "home1234@mail2.test")]
+    assert bytes_moved(found) < 2_000_000
