@@ -44,19 +44,22 @@ def compare_with_neighbours(tables: dict[str, DataFrame], miles: int) -> DataFra
     """Each household's installed BTU against the other households of its type within `miles`: email, btu, peers, peers_below, peers_equal, avg_peer_btu.
 
     Households are never paired. Those of a code, type and capacity are one row with their number; running
-    sums of these rows over a centre's neighbour codes say how many households lie below each capacity.
+    sums of these rows over a centre's neighbour codes say how many households lie below each capacity. The rows move once,
+    to their centre; of the sums, only those for capacities that the centre's own households have move on.
     """
     installed = tables["appliance"].groupBy("email").agg(F.sum("btu_rating").alias("btu"))
     homes = (tables["households"].select("email", "postal_code", "household_type").join(installed, "email", "left")
              .withColumn("btu", F.coalesce("btu", F.lit(0).cast("long"))))
     alike = homes.groupBy("postal_code", "household_type", "btu").agg(F.count(F.lit(1)).alias("n"))
     pairs = radius_neighbours_all(tables["postal"], miles).select("centre", "postal_code")
-    around = pairs.join(alike, "postal_code").groupBy("centre", "household_type", "btu").agg(F.sum("n").alias("n"))
+    around = (pairs.join(alike, "postal_code").select("centre", "household_type", "btu", "n", (F.col("centre") == F.col("postal_code")).alias("own"))
+              .repartition("centre", "household_type")
+              .groupBy("centre", "household_type", "btu").agg(F.sum("n").alias("n"), F.max("own").alias("own")))
     group = Window.partitionBy("centre", "household_type")
     below = group.orderBy("btu").rowsBetween(Window.unboundedPreceding, -1)
     around = around.select(F.col("centre").alias("postal_code"), "household_type", "btu", F.col("n").alias("equal"),
                            F.coalesce(F.sum("n").over(below), F.lit(0)).alias("peers_below"),
-                           F.sum("n").over(group).alias("all"), F.sum(F.col("n") * F.col("btu")).over(group).alias("total"))
+                           F.sum("n").over(group).alias("all"), F.sum(F.col("n") * F.col("btu")).over(group).alias("total"), "own").where("own")
     peers = F.col("all") - 1
     return homes.join(around, ["postal_code", "household_type", "btu"]).select(
         "email", "btu", peers.alias("peers"), "peers_below", (F.col("equal") - 1).alias("peers_equal"),

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from hearthgrid.plans import intake
+from hearthgrid.plans import neighbourhood as nb
 from hearthgrid.plans import quality as dq
 from hearthgrid.sources import store as st
 from tests.helpers import bytes_moved, raw_table, rows_of
@@ -53,3 +54,15 @@ def test_parents_unlike_any_misspelled_owner_stay_in_place(spark):
     found = dq.dq_fk_misspellings(raw)
     assert rows_of(found.select("value", "suggestion")) == [("hoem1234@mail2.test", "home1234@mail2.test")]
     assert bytes_moved(found) < 2_000_000
+
+
+def test_sums_around_a_code_move_once(spark):
+    # 40 codes side by side, each with 25 homes of different capacities.
+    postal = spark.range(40).select(F.col("id").cast("string").alias("postal_code"), (40 + F.col("id") / 1000).cast("float").alias("latitude"),
+                                    F.lit(-100.0).cast("float").alias("longitude"))
+    homes = spark.range(1000).select(F.format_string("home%d@x.test", "id").alias("email"), (F.col("id") % 40).cast("string").alias("postal_code"),
+                                     F.when(F.col("id") >= 0, "house").alias("household_type"))
+    items = spark.range(1000).select(F.format_string("home%d@x.test", "id").alias("email"), F.col("id").cast("int").alias("btu_rating"))
+    report = nb.compare_with_neighbours({"postal": postal, "households": homes, "appliance": items}, 25)
+    assert rows_of(report.where("btu IN (0, 999)").select("btu", "peers", "peers_below", "peers_equal", "avg_peer_btu")) == [(0, 999, 0, 0, 500.0), (999, 999, 999, 0, 499.0)]
+    assert bytes_moved(report) < 4_000_000
