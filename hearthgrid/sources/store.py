@@ -128,21 +128,18 @@ class TableStore:
         known = self._parts()
         new = {**tables, **({} if removed is None else {REMOVED: removed.to(REMOVED_SCHEMA)})}
         written = [(name, *self._put(name, df), True) for name, df in new.items()]
-        lost = {} if removed is None else self._named_rows(removed, written[-1][2])
+        lost = {} if removed is None else {r["name"]: r["count"] for r in self.named_rows(removed).groupBy("name").count().collect()}
         self._record("append", [e for e in written if e[2] or e[0] not in known] + [(name, None, -n, True) for name, n in lost.items()])
 
-    def _named_rows(self, removed: DataFrame, count: int) -> dict[str, int]:
-        """How many rows of each table the `count` removed items have."""
-        found = None
+    def named_rows(self, removed: DataFrame) -> DataFrame:
+        """The rows that the removed items (target, email, number) have in all tables: each one's table name. Only rows that they seem to name move."""
+        found = literal_rows(self.spark, T.StructType([T.StructField("name", T.StringType())]), [])
         for name, (target, number) in REMOVAL_KEYS.items():
             if self.has(name):
                 keys = removed.where(F.col("target") == target).select("email", F.col("number").alias(number))
-                rows = self.read(name)
-                if count > MAX_BROADCAST_ITEMS:
-                    rows = with_likely_keys(rows, keys, ["email", number])
-                rows = rows.join(keys.distinct(), ["email", number]).select(F.lit(name).alias("name"))
-                found = rows if found is None else found.unionByName(rows)
-        return {} if found is None else {r["name"]: r["count"] for r in found.groupBy("name").count().collect()}
+                rows = with_likely_keys(self.read(name), keys, ["email", number])
+                found = found.unionByName(rows.join(keys.distinct(), ["email", number]).select(F.lit(name).alias("name")))
+        return found
 
     def changes(self, name: str) -> tuple[int, int]:
         """Rows added to and removed from a table since it was written as a whole."""

@@ -45,6 +45,14 @@ def test_only_the_submitting_households_are_looked_up(spark):
     assert bytes_moved(checked) < 20_000
 
 
+def test_few_removed_items_move_few_rows(spark, scratch):
+    store, items = st.TableStore(spark, scratch), _items(spark, 5000)
+    store.write("appliance", items)
+    gone = items.limit(3).select(F.lit("appliance").alias("target"), "email", F.col("appliance_number").alias("number"))
+    assert rows_of(store.named_rows(gone)) == [("appliance",)] * 3
+    assert bytes_moved(store.named_rows(gone)) < 20_000
+
+
 def test_parents_unlike_any_misspelled_owner_stay_in_place(spark):
     # Made-up addresses; one generator names an owner with two letters swapped.
     homes = [(f"home{k}@mail{k % 7}.test", "501", "house", 900, 60, 70, None) for k in range(2000)]
