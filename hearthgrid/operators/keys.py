@@ -24,6 +24,24 @@ def resolve_keys(df: DataFrame, keys: list[str], columns: list[str]) -> DataFram
                     *[F.col("_lo")[c].alias(c) for c in columns])
 
 
+def resolve_in_place(df: DataFrame, keys: list[str], columns: list[str], parents: DataFrame | None = None) -> DataFrame:
+    """`resolve_keys` for large tables: of most rows only the key moves.
+
+    Whole rows move, to be compared, where a key seems to recur or to lack its parent. `parents` holds each value
+    of the first key column at most once; with it the result also has `has_parent`: true, or null if the value isn't there.
+    """
+    rows = df.where(_all_not_null(keys)).select(*keys, *[c for c in columns if c not in keys])
+    found = rows.select(*keys).repartition(keys[0]).groupBy(*keys).agg((F.count(F.lit(1)) > 1).alias("_open"))
+    if parents is not None:
+        parents = parents.select(keys[0], F.lit(True).alias("has_parent"))
+        found = found.join(parents, keys[0], "left").withColumn("_open", F.col("_open") | F.col("has_parent").isNull())
+    some, others = split_by_keys(rows, found.where("_open").select(*keys), keys)
+    some, others = resolve_keys(some, keys, columns), others.select(*keys, F.lit(False).alias("conflict"), *columns)
+    if parents is not None:
+        some, others = some.join(parents, keys[0], "left"), others.withColumn("has_parent", F.lit(True))
+    return others.unionByName(some)
+
+
 def _all_not_null(keys: list[str]) -> Column:
     cond = F.lit(True)
     for k in keys:

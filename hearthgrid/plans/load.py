@@ -9,9 +9,9 @@ Rules shared by every table:
   * every raw row that does not load goes to the quarantine table with its
     source table, a reason and its raw values as JSON.
 
-Each table is resolved with one shuffle on the first column of its key, which
-also serves the join with its households; references to parents are equi-joins
-on the parent's key, and the fixed-size postal and manufacturer tables are
+Each table is resolved with one shuffle of its keys, dealt by their first column, which
+also serves the join with its households; whole rows move only where a key recurs or its
+household is missing. The fixed-size postal and manufacturer tables are
 small enough for Spark to broadcast on its own size check.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from hearthgrid.functions import domains as D
 from hearthgrid.functions.text import norm_postal, split_list
-from hearthgrid.operators.keys import any_null, record_json, resolve_keys, with_likely_keys
+from hearthgrid.operators.keys import any_null, record_json, resolve_in_place, resolve_keys, with_likely_keys
 from hearthgrid.sources import raw as raw_src
 from hearthgrid.sources.literal import literal_rows
 from hearthgrid.sources.raw import UNREADABLE
@@ -144,8 +144,8 @@ HOUSEHOLD_RAW = ["email", "postal_code", "household_type", "square_footage", "he
 def resolve_households(raw: DataFrame, postal: DataFrame) -> DataFrame:
     """One row per email with its normalised columns and a reject `reason` (null: loads)."""
     mapped = raw_src.with_unreadable(raw).select(*HOUSEHOLD_RAW, UNREADABLE, norm_postal(F.col("postal_code")).alias("postal_norm"))
-    r = resolve_keys(mapped, ["email"],
-                     ["postal_norm", "household_type", "square_footage", "heating", "cooling", "utilities", UNREADABLE])
+    r = resolve_in_place(mapped, ["email"],
+                         ["postal_norm", "household_type", "square_footage", "heating", "cooling", "utilities", UNREADABLE])
     known = postal.select(F.col("postal_code").alias("postal_norm"), F.lit(True).alias("_known_postal"))
     r = r.join(known, "postal_norm", "left")
     reason = first_failure([
@@ -210,10 +210,10 @@ APPLIANCE_KEY = ["household_email", "appliance_number"]
 def resolve_appliances(raw: DataFrame, households: DataFrame, manufacturer: DataFrame) -> DataFrame:
     """One row per (email, number) with its raw columns, role flags and a reject `reason` (null: loads)."""
     keys = APPLIANCE_KEY
-    r = resolve_keys(raw_src.with_unreadable(raw), keys, [*(c for c in APPLIANCE_RAW if c not in keys), UNREADABLE])
-    owners = households.select(F.col("email").alias("household_email"), F.lit(True).alias("_owner"))
+    r = resolve_in_place(raw_src.with_unreadable(raw), keys, [*(c for c in APPLIANCE_RAW if c not in keys), UNREADABLE],
+                         households.select(F.col("email").alias("household_email")))
     makers = manufacturer.select(F.col("manufacturer").alias("manufacturer_name"), F.lit(True).alias("_maker"))
-    r = r.join(owners, "household_email", "left").join(makers, "manufacturer_name", "left")
+    r = r.join(makers, "manufacturer_name", "left")
     roles = F.col("_roles")
     r = (r.withColumn("_roles", split_list(F.col("air_handler_types")))
          .withColumns({"is_air_conditioner": F.coalesce(F.array_contains(roles, "air_conditioner"), F.lit(False)),
@@ -225,7 +225,7 @@ def resolve_appliances(raw: DataFrame, households: DataFrame, manufacturer: Data
     reason = first_failure([
         (~F.col("conflict"), "key conflict: appliance with different rows"),
         _readable(),
-        (F.col("_owner"), "unknown household"),
+        (F.col("has_parent"), "unknown household"),
         (F.col("btu").isNotNull(), "missing btu"),
         (F.col("_maker"), "unknown manufacturer"),
         (F.col("model").isNull() | (F.length("model") <= 250), "model longer than 250 characters"),
@@ -239,7 +239,7 @@ def resolve_appliances(raw: DataFrame, households: DataFrame, manufacturer: Data
         (~water | F.col("tank_size").isNotNull(), "water heater without tank size"),
         (~water | F.col("energy_source").isin(*D.WATER_HEATER_SOURCES), "water heater with unknown energy source"),
     ])
-    return r.withColumn("reason", reason).drop("_owner", "_maker", "conflict")
+    return r.withColumn("reason", reason).drop("has_parent", "_maker", "conflict")
 
 
 def appliances_staged(resolved: DataFrame) -> DataFrame:
@@ -310,17 +310,16 @@ GENERATOR_KEY = ["household_email", "power_number"]
 def resolve_power_generation(raw: DataFrame, households: DataFrame) -> DataFrame:
     """One row per (email, power number) with its raw columns and a reject `reason` (null: loads)."""
     keys = GENERATOR_KEY
-    r = resolve_keys(raw_src.with_unreadable(raw), keys, ["energy_source", "kilowatt_hours", "battery", UNREADABLE])
-    owners = households.select(F.col("email").alias("household_email"), F.lit(True).alias("_owner"))
-    r = r.join(owners, "household_email", "left")
+    r = resolve_in_place(raw_src.with_unreadable(raw), keys, ["energy_source", "kilowatt_hours", "battery", UNREADABLE],
+                         households.select(F.col("email").alias("household_email")))
     reason = first_failure([
         (~F.col("conflict"), "key conflict: generator with different rows"),
         _readable(),
-        (F.col("_owner"), "unknown household"),
+        (F.col("has_parent"), "unknown household"),
         (F.col("kilowatt_hours").isNotNull(), "missing kilowatt hours"),
         (F.col("energy_source").isin(*D.RAW_GENERATION_TYPES), "unknown energy source"),
     ])
-    return r.withColumn("reason", reason).drop("_owner", "conflict")
+    return r.withColumn("reason", reason).drop("has_parent", "conflict")
 
 
 def power_generation_from(resolved: DataFrame) -> DataFrame:

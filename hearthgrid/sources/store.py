@@ -101,7 +101,7 @@ class TableStore:
         path = f"{self.root}/tables/{name}/{attempt}"
         seen = Observation(f"rows-{attempt}")
         df = df.withColumn(_WRITTEN, F.lit(time.time_ns()))
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return path, int(seen.get["rows"])
 
     def _record(self, label: str, entries: list[tuple[str, str | None, int, bool]]) -> None:

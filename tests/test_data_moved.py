@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from hearthgrid.operators.keys import resolve_in_place, resolve_keys
 from hearthgrid.plans import intake
 from hearthgrid.plans import neighbourhood as nb
 from hearthgrid.plans import quality as dq
@@ -53,6 +54,19 @@ def test_few_removed_items_move_few_rows(spark, scratch):
     assert bytes_moved(store.named_rows(gone)) < 20_000
 
 
+def test_only_keys_of_sound_rows_move_when_tables_are_resolved(spark):
+    items = _items(spark, 10_000)
+    again = items.limit(3)  # one of these is an exact repeat, two are different rows of their key
+    rows = items.unionByName(again.withColumn("model_name", F.when(F.col("email") == "home0@x.test", F.col("model_name")))).unionByName(
+        spark.createDataFrame([(None, 1, "a"), ("x@x.test", None, "b")], "email string, appliance_number int, model_name string"))
+    homes = items.select("email").where("email <> 'home77@x.test'")
+    found = resolve_in_place(rows, ["email", "appliance_number"], ["model_name"], homes)
+    plain = resolve_keys(rows, ["email", "appliance_number"], ["model_name"]).join(homes.withColumn("has_parent", F.lit(True)), "email", "left")
+    assert rows_of(found.select(plain.columns)) == rows_of(plain)
+    assert rows_of(found.where("conflict OR has_parent IS NULL").select("email")) == [("home1@x.test",), ("home2@x.test",), ("home77@x.test",)]
+    assert bytes_moved(found) < bytes_moved(plain) * 0.7
+
+
 def test_parents_unlike_any_misspelled_owner_stay_in_place(spark):
     # Made-up addresses; one generator names an owner with two letters swapped.
     homes = [(f"home{k}@mail{k % 7}.test", "501", "house", 900, 60, 70, None) for k in range(2000)]
